@@ -26,6 +26,11 @@ def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:
 def _norm(v, digits):
     if v is None:
         return None
+    if isinstance(v, pd.Timestamp) or hasattr(v, "tzinfo"):
+        t = pd.Timestamp(v)
+        if pd.isna(t):
+            return None
+        return (t.tz_convert(None) if t.tzinfo is not None else t).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
