@@ -277,3 +277,42 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 def run_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_observations(load_stacked(spark, data_dir)).filter("is_train")
     return correlation_matrix(clean, CORRELATION_COLUMNS)
+
+
+def audit_and_explore_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the whole audit and exploration pass and write each report as a
+    table below `out_dir`; returns one row per report: report, rows, path."""
+    from slotcast.config import new_run_dir
+    from slotcast.plans import audit
+    from slotcast.sources.sinks import write_table
+    out_dir = out_dir or new_run_dir(spark, "audit-explore")
+    reports = {
+        "column_profile": audit.run_column_profile,
+        "duplicate_audit": audit.run_duplicate_audit,
+        "target_describe": audit.run_target_describe,
+        "target_validity": audit.run_target_validity,
+        "unseen_test_cells": audit.run_unseen_test_cells,
+        "category_share_compare": audit.run_category_share_compare,
+        "residual_missing": audit.run_residual_missing,
+        "demand_histogram": run_demand_histogram,
+        "demand_kernel_density": run_demand_kernel_density,
+        "demand_box_stats": run_demand_box_stats,
+        "slot_profile": run_slot_profile,
+        "hourly_profile": run_hourly_profile,
+        "day_slot_profile": run_day_slot_profile,
+        "category_effects": run_category_effects,
+        "bootstrap_mean_ci": run_bootstrap_mean_ci,
+        "location_summary": audit.run_location_summary,
+        "correlation_matrix": run_correlation_matrix,
+        "distribution_drift": audit.run_distribution_drift,
+        "unseen_category_levels": audit.run_unseen_category_levels,
+    }
+    index = []
+    for name, job in reports.items():
+        path = write_table(job(spark, data_dir), f"{out_dir}/{name}")
+        index.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(index, "report string, rows long, path string")
+
+
+def run_audit_and_explore_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audit_and_explore_report(spark, data_dir)

@@ -49,7 +49,14 @@ def rows_of(df: pd.DataFrame, columns, digits: int = 9):
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
 
 
-def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9):
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-12)
+    return a == b
+
+
+def assert_same(spark_df, sql: str, data_dir: str, digits: int = 6, rel: float = 1e-9):
+    """Same columns, row count and values (floats within `rel`), in any order."""
     got = spark_df.toPandas()
     want = duckdb_result(sql, data_dir)
     cols = list(got.columns)
@@ -57,5 +64,8 @@ def assert_same(spark_df, sql: str, data_dir: str, digits: int = 9):
     want.columns = cols
     assert len(got) == len(want), (len(got), len(want))
     g, w = rows_of(got, cols, digits), rows_of(want, cols, digits)
+    exact_g, exact_w = rows_of(got, cols, 15), rows_of(want, cols, 15)
     for a, b in zip(g, w):
         assert a == b, (a, b)
+    for a, b in zip(exact_g, exact_w):
+        assert all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)
