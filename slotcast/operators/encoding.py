@@ -122,9 +122,10 @@ def oof_lookup(stats_by_fold: DataFrame, g: DataFrame, m: float = SMOOTHING) ->
     """column, value, fold, encoding from labelled rows of all other folds."""
     from pyspark.sql import Window
     w = Window.partitionBy("column", "value")
+    s0 = F.coalesce(F.col("s"), F.lit(0.0))  # a fold whose demand is all NULL has s NULL
     own = stats_by_fold.select(
         "column", "value", "fold",
-        (F.sum("s").over(w) - F.col("s")).alias("__s"),
+        (F.sum(s0).over(w) - s0).alias("__s"),
         (F.sum("n").over(w) - F.col("n")).alias("__n"))
     return attach_scalars(own, g).select(
         "column", "value", "fold", smooth(F.col("__s"), F.col("__n"), F.col("__g"), m).alias("encoding"))

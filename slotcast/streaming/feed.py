@@ -145,8 +145,11 @@ def run_feed_slot_profile_stream(spark: SparkSession, data_dir: str) -> DataFram
 def cell_frequency_stream(stream: DataFrame, out_dir: str) -> str:
     """Running distinct-observation counts per cell key ('nan' for a missing cell)."""
     key = F.coalesce(na_to_null(F.col("geohash")), F.lit(MISSING_GEOHASH))
-    first = stream.select("obs_id", key.alias("geohash"), "received_at").dropDuplicates(["obs_id"])
+    first = stream.select("obs_id", key.alias("geohash")).dropDuplicates(["obs_id", "geohash"])
     counts = first.groupBy("geohash").agg(F.count(F.lit(1)).alias("observations"))
+    total = (stream.select("obs_id").dropDuplicates(["obs_id"])
+             .groupBy(F.lit(0).alias("__all")).agg(F.count(F.lit(1)).alias("observations")))
+    write_changelog(total, f"{out_dir}/total", f"{out_dir}/_checkpoints/total")
     return write_changelog(counts, f"{out_dir}/cells", f"{out_dir}/_checkpoints/cells")
 
 
@@ -154,7 +157,10 @@ def run_feed_cell_frequency_stream(spark: SparkSession, data_dir: str) -> DataFr
     out = new_run_dir(spark, "feed-cells")
     log = cell_frequency_stream(read_feed_stream(spark, feed_source(spark, data_dir)), out)
     cells = read_changelog(spark, log, ["geohash"], "geohash string, observations bigint")
-    total = cells.agg(F.sum("observations").alias("__t"))
+    # Share of all distinct observations of the feed (an observation whose
+    # key changed between deliveries counts under each of its keys).
+    total = read_changelog(spark, log.replace("/cells", "/total"), ["__all"],
+                           "__all int, observations bigint").select(F.col("observations").alias("__t"))
     return cells.crossJoin(F.broadcast(total)).select(
         "geohash", "observations", (F.col("observations") / F.col("__t")).alias("share"))
 
