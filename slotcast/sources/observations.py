@@ -19,7 +19,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     if fmt == "csv":
         # Read every column as text, then cast the typed ones; no inference.
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = spark.read.schema(text).option("header", True).csv(path)
+        raw = (spark.read.schema(text).option("header", True)
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path))
         return raw.select([
             raw[f.name] if isinstance(f.dataType, T.StringType)
             else na_to_null(raw[f.name]).try_cast(f.dataType).alias(f.name)
