@@ -3,11 +3,15 @@
 Each character of the lower-cased key is a base-32 digit of the alphabet
 (5 bits, most significant first); bits alternate longitude, latitude,
 starting with longitude, and each bit halves the current interval.  The
-centre of the final interval is returned.  Keys of up to 12 characters are
-decoded with integer arithmetic: the key is read as one base-32 number, the
-interleaved bits are separated with shift-and-mask steps, and the centre is
-lo + (index + 0.5) * width.  Longer keys use a bit-by-bit fold.  Both paths are
-exact in double precision and generated code; no row reaches Python.
+centre of the final interval is returned.
+
+A character's five bits fall at fixed places of the two axes: an even
+(0-based) character gives longitude its bits 1, 3, 5 and latitude its bits
+2, 4; an odd one the other way round.  So each axis is a sum of independent
+per-character dyadic fractions, lo + span * sum + span / 2^(axis bits + 1),
+exact in double precision for any key of up to 21 characters, and evaluated
+in generated code with no row reaching Python.  Characters after the 24th
+lie below double precision and are not read.
 """
 
 from pyspark.sql import Column
@@ -16,62 +20,34 @@ from pyspark.sql import functions as F
 from slotcast.functions.text import col_of
 from slotcast.schema import GEOHASH_ALPHABET
 
-# Digits and letters that `conv` reads as base-32 digits 0..31, in the same
-# order as the geohash alphabet.
-_CONV_DIGITS = "0123456789abcdefghijklmnopqrstuv"
 _VALID = "^[" + GEOHASH_ALPHABET + "]+$"
-_FAST_MAX_CHARS = 12
+_MAX_CHARS = 24
 
-# Masks that gather every second bit of a 64-bit word into its low half.
-_COMPACT_STEPS = [
-    (1, 0x3333333333333333),
-    (2, 0x0F0F0F0F0F0F0F0F),
-    (4, 0x00FF00FF00FF00FF),
-    (8, 0x0000FFFF0000FFFF),
-    (16, 0x00000000FFFFFFFF),
-]
 
+def _bit(d: Column, k: int) -> Column:
+    return F.shiftright(d, k).bitwiseAND(F.lit(1))
 
-def _compact_even_bits(x: Column) -> Column:
-    x = x.bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in _COMPACT_STEPS:
-        x = x.bitwiseOR(F.shiftright(x, shift)).bitwiseAND(F.lit(mask))
-    return x
 
-
-def _centre(index: Column, nbits: Column, lo: float, span: float) -> Column:
-    return F.lit(lo) + (index + F.lit(0.5)) * F.lit(span) / F.pow(F.lit(2.0), nbits)
-
-
-def _fast(key: Column) -> tuple[Column, Column]:
-    value = F.conv(F.translate(key, GEOHASH_ALPHABET, _CONV_DIGITS), 32, 10).cast("long")
-    nbits = F.length(key) * 5
-    even = _compact_even_bits(value)
-    odd = _compact_even_bits(F.shiftright(value, 1))
-    # The first (longitude) bit is the most significant one, at position nbits-1.
-    lon_first_even = (nbits % 2) == 1
-    lon_idx = F.when(lon_first_even, even).otherwise(odd)
-    lat_idx = F.when(lon_first_even, odd).otherwise(even)
-    lon = _centre(lon_idx, F.ceil(nbits / 2), -180.0, 360.0)
-    lat = _centre(lat_idx, F.floor(nbits / 2), -90.0, 180.0)
-    return lat, lon
-
-
-def _fold(key: Column) -> tuple[Column, Column]:
+def _decode(key: Column) -> tuple[Column, Column]:
+    length = F.length(key)
     alphabet = F.lit(GEOHASH_ALPHABET)
-    nbits = F.length(key) * 5
-
-    def axis(parity: int, span: float) -> Column:
-        # Bit k of the key (0 = most significant); axis bit number floor(k/2).
-        def term(acc, k):
-            digit = F.instr(alphabet, F.substr(key, (k / 5).cast("int") + 1, F.lit(1))) - 1
-            bit = F.floor(digit / F.pow(F.lit(2.0), 4 - k % 5)) % 2
-            step = (bit * 2 - 1) * F.lit(span) / F.pow(F.lit(2.0), F.floor(k / 2) + 1)
-            return acc + F.when(k % 2 == parity, step).otherwise(F.lit(0.0))
-
-        return F.aggregate(F.sequence(F.lit(0), nbits - 1), F.lit(0.0), term)
-
-    return axis(1, 90.0), axis(0, 180.0)
+    lat_sum, lon_sum = F.lit(0.0), F.lit(0.0)
+    for i in range(_MAX_CHARS):
+        d = F.instr(alphabet, F.substring(key, i + 1, 1)) - 1
+        three = _bit(d, 4) * 4 + _bit(d, 2) * 2 + _bit(d, 0)   # bits at even offsets
+        two = _bit(d, 3) * 2 + _bit(d, 1)                     # bits at odd offsets
+        before = 5 * (i // 2)
+        if i % 2 == 0:
+            lon_part, lon_end, lat_part, lat_end = three, before + 3, two, before + 2
+        else:
+            lon_part, lon_end, lat_part, lat_end = two, before + 5, three, before + 5
+        present = length > i
+        lon_sum = lon_sum + F.when(present, lon_part * F.lit(2.0 ** -lon_end)).otherwise(F.lit(0.0))
+        lat_sum = lat_sum + F.when(present, lat_part * F.lit(2.0 ** -lat_end)).otherwise(F.lit(0.0))
+    nbits = F.least(length, F.lit(_MAX_CHARS)) * 5
+    lat = F.lit(-90.0) + F.lit(180.0) * lat_sum + F.lit(90.0) / F.pow(F.lit(2.0), F.floor(nbits / 2))
+    lon = F.lit(-180.0) + F.lit(360.0) * lon_sum + F.lit(180.0) / F.pow(F.lit(2.0), F.ceil(nbits / 2))
+    return lat, lon
 
 
 def decode_columns(geohash_key) -> tuple[Column, Column]:
@@ -79,9 +55,5 @@ def decode_columns(geohash_key) -> tuple[Column, Column]:
     lower-cased key is outside the alphabet."""
     key = F.lower(col_of(geohash_key))
     valid = key.rlike(_VALID)
-    fast_lat, fast_lon = _fast(key)
-    slow_lat, slow_lon = _fold(key)
-    short = F.length(key) <= _FAST_MAX_CHARS
-    lat = F.when(valid & short, fast_lat).when(valid, slow_lat)
-    lon = F.when(valid & short, fast_lon).when(valid, slow_lon)
-    return lat, lon
+    lat, lon = _decode(key)
+    return F.when(valid, lat), F.when(valid, lon)

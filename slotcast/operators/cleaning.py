@@ -26,16 +26,14 @@ def derive_row_features(stacked: DataFrame) -> DataFrame:
     """Row-local features of the stacked raw table (NA tokens already NULL)."""
     time_cols = time_of_day_columns("timestamp")
     key = F.coalesce(F.col("geohash"), F.lit(MISSING_GEOHASH))
-    lat, lon = decode_columns(key)
     text = {c: fill_then_strip(c, UNKNOWN) for c in TEXT_ATTRIBUTES}
-    return stacked.select(
+    rows = stacked.select(
         "is_train", "Index", "day", "demand", "timestamp",
         *[v.alias(k) for k, v in time_cols.items()],
         key.alias("geohash"),
         F.substring(key, 1, 3).alias("geohash_prefix_3"),
         F.substring(key, 1, 4).alias("geohash_prefix_4"),
         F.substring(key, 1, 5).alias("geohash_prefix_5"),
-        lat.alias("geo_lat"), lon.alias("geo_lon"),
         F.col("RoadType").isNull().cast("int").alias("RoadType_was_missing"),
         F.col("Weather").isNull().cast("int").alias("Weather_was_missing"),
         F.col("Temperature").isNull().cast("int").alias("Temperature_was_missing"),
@@ -46,6 +44,14 @@ def derive_row_features(stacked: DataFrame) -> DataFrame:
         parse_decimal("NumberofLanes").alias(LANES_PARSED),
         parse_decimal("Temperature").alias(TEMP_PARSED),
     )
+    return join_lookup(rows, cell_centres(rows), on=["geohash"])
+
+
+def cell_centres(rows: DataFrame) -> DataFrame:
+    """geohash, geo_lat, geo_lon for each distinct key: the decode runs once
+    per cell, not per row (cells grow far slower than rows)."""
+    lat, lon = decode_columns("geohash")
+    return rows.select("geohash").distinct().select("geohash", lat.alias("geo_lat"), lon.alias("geo_lon"))
 
 
 def fit_global_parameters(prepared: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
