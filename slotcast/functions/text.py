@@ -9,9 +9,10 @@ from slotcast.schema import NA_TOKENS
 # try_cast, which would otherwise also accept text such as '7d' or ' 7'.
 DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
-# Leading or trailing Unicode white space (tabs included); trim() alone
-# removes only spaces.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Unicode White_Space characters, tabs included; trim() alone removes only
+# spaces.
+UNICODE_SPACE = ("\t\n\u000b\u000c\r \u0085\u00a0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200b))
+                 + "\u2028\u2029\u202f\u205f\u3000")
 
 
 def col_of(c) -> Column:
@@ -26,7 +27,7 @@ def na_to_null(c) -> Column:
 
 def strip_space(c) -> Column:
     """Remove leading and trailing white space of any Unicode kind."""
-    return F.regexp_replace(col_of(c), _EDGE_SPACE, "")
+    return F.trim(col_of(c), F.lit(UNICODE_SPACE))
 
 
 def parse_decimal(c) -> Column:

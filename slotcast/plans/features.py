@@ -34,10 +34,13 @@ from slotcast.sources.sinks import feature_manifest, write_table
 STAT_KEYS = list(dict.fromkeys(FREQUENCY_KEYS + TARGET_KEYS + LABEL_COLUMNS))
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Cut the lineage: write to the session's checkpoint folder (shared and
-    reliable, so it survives executor loss)."""
-    return df.checkpoint(eager=True)
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Cut the lineage: write a Parquet table below the session's shared
+    folder and read it back (columnar and compressed, and it survives the
+    loss of any executor)."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 class FittedLookups:
@@ -80,7 +83,7 @@ def forecast_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFr
     hist = history_lookup(clean)
     out = history_profiles(out, lookup=hist, fills=history_fill_values(clean, hist))
     out = label_encode(out, LABEL_COLUMNS, lk.vocabulary)
-    matrix = checkpointed(out.select("is_train", "Index", "demand", *FORECAST_FEATURES))
+    matrix = checkpointed(out.select("is_train", "Index", "demand", *FORECAST_FEATURES), "forecast-matrix")
     return final_median_fill(matrix, FORECAST_FEATURES)
 
 
@@ -109,14 +112,14 @@ def oof_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
     train = train.drop("__g", "fold")
     test = _attach_full_encoding(test, lk, OOF_KEYS, "_target_mean_oof")
     out = label_encode(train.unionByName(test), LABEL_COLUMNS, lk.vocabulary)
-    matrix = checkpointed(out.select("is_train", "Index", "demand", *OOF_FEATURES))
+    matrix = checkpointed(out.select("is_train", "Index", "demand", *OOF_FEATURES), "oof-matrix")
     filled = final_median_fill(matrix, OOF_FEATURES)
     return filled.withColumn("demand_log1p", F.log1p("demand")).select(
         "is_train", "Index", "demand", "demand_log1p", *OOF_FEATURES)
 
 
 def clean_base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checkpointed(clean_observations(load_stacked(spark, data_dir)))
+    return checkpointed(clean_observations(load_stacked(spark, data_dir)), "clean-observations")
 
 
 def run_forecast_features(spark: SparkSession, data_dir: str) -> DataFrame:
