@@ -37,7 +37,7 @@ def attach_long_lookup(facts: DataFrame, lookup: DataFrame, keys: list[str],
     one job; each key's slice is broadcast only when within the row limit.
     """
     extra_on = extra_on or []
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = lookup.persist(StorageLevel.DISK_ONLY)
     sizes = {r["column"]: r["count"] for r in lookup.groupBy("column").count().collect()}
     limit = broadcast_row_limit(facts.sparkSession)
     types = dict(facts.dtypes)

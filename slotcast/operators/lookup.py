@@ -1,7 +1,8 @@
 """Attaching a fitted lookup to fact rows.
 
 A lookup is aggregated from the facts, so its size is only known once it
-exists.  `join_lookup` persists it, counts it, and broadcasts it only when
+exists.  `join_lookup` persists it (on local disk, so a long session does not
+accumulate lookups in executor memory), counts it, and broadcasts it only when
 that count is within the session's limit; otherwise the join shuffles both
 sides and AQE splits skewed key partitions (a hot cell can hold a third of
 all rows).  The fact row count never changes: every lookup is unique on its
@@ -16,7 +17,7 @@ from slotcast.config import broadcast_row_limit
 
 
 def sized_for_broadcast(lookup: DataFrame) -> tuple[DataFrame, bool]:
-    lookup = lookup.persist(StorageLevel.MEMORY_AND_DISK)
+    lookup = lookup.persist(StorageLevel.DISK_ONLY)
     small = lookup.count() <= broadcast_row_limit(lookup.sparkSession)
     return (F.broadcast(lookup) if small else lookup), small
 
