@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.cleaning import (apply_lane_fill, clean_observations,
                                          derive_row_features, fit_global_parameters)
 from slotcast.operators.keystats import unpivot_keys
-from slotcast.operators.labels import label_vocabulary
+from slotcast.operators.labels import dense_codes, label_vocabulary
 from slotcast.schema import LABEL_COLUMNS, TEST_SCHEMA, TRAIN_SCHEMA
 from slotcast.sources.observations import load_stacked, load_test, load_train, table_path
 
@@ -238,10 +238,14 @@ def location_summary(keys: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.avg("demand").alias("mean_demand"),
         F.median("demand").alias("median_demand"), F.first("geo_lat").alias("lat"),
         F.first("geo_lon").alias("lon"))
-    w = Window.orderBy(F.desc_nulls_last("mean_demand"), F.asc("geohash"))
-    return per.select("geohash", "rows", "mean_demand", "median_demand", "lat", "lon",
-                      F.least(F.greatest(F.col("rows"), F.lit(5)), F.lit(80)).cast("long").alias("marker_size"),
-                      F.row_number().over(w).alias("rank"))
+    # Rank by (has no demand, -mean, key): range partitioned, so no single
+    # task sorts every cell.
+    order = F.struct(F.col("mean_demand").isNull().alias("a"), (-F.col("mean_demand")).alias("b"),
+                     F.col("geohash").alias("c"))
+    ranked = dense_codes(per.withColumn("__all", F.lit(0)).withColumn("__ord", order), "__all", "__ord")
+    return ranked.select("geohash", "rows", "mean_demand", "median_demand", "lat", "lon",
+                         F.least(F.greatest(F.col("rows"), F.lit(5)), F.lit(80)).cast("long").alias("marker_size"),
+                         (F.col("code") + 1).alias("rank"))
 
 
 def run_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
