@@ -129,3 +129,15 @@ def test_correlation_is_symmetric(spark, odd):
     for (a, b), v in r.items():
         w = r[(b, a)]
         assert (v is None and w is None) or v == pytest.approx(w)
+
+
+def test_range_partitioned_codes_match_window(spark, odd):
+    from slotcast.operators import labels
+    vocab = encoding.run_label_vocabulary_lookup(spark, odd)
+    values = vocab.select("column", "value")
+    spark.conf.set("slotcast.broadcast.maxRows", "10")
+    try:
+        ranged = {(r["column"], r["value"]): r["code"] for r in labels.dense_codes(values).collect()}
+    finally:
+        spark.conf.unset("slotcast.broadcast.maxRows")
+    assert ranged == {(r["column"], r["value"]): r["code"] for r in vocab.collect()}
