@@ -4,13 +4,34 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import passages, substrings
+from slotcast.llm import language, passages, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def held_out(id_col: str = "doc_id"):
+    """True for the quarter of ids that no model is fitted on."""
+    return F.coalesce(F.pmod(F.crc32(F.col(id_col).cast("string")), F.lit(4)) == 2, F.lit(False))
+
+
+def run_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = table(spark, data_dir, "documents")
+    model = language.fit_language_model(docs.filter(~held_out()))
+    out = language.identify_language(docs.select("doc_id", "text"), model)
+    return out.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learned from labels of three quarters of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = table(spark, data_dir, "labels").filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit_toxicity_model(docs.filter(~held_out()).join(labels, "doc_id"))
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def run_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document because 400 of them stand elsewhere too."""
     out = substrings.remove_repeated_substrings(table(spark, data_dir, "documents"), 400)
