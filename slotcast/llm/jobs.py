@@ -4,7 +4,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import language, passages, substrings, toxicity
+from slotcast.llm import language, passages, quality, shards, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +42,18 @@ def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words removed from each document because 20 in a row stood earlier."""
     out = passages.remove_repeated_passages(table(spark, data_dir, "documents"), 20)
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of each document and whether the quality rules keep it."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    return quality.apply_quality_rules(docs).drop("lang", "source", "distance")
+
+
+def run_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents shuffled into 24 shards with row counts at most one apart."""
+    docs = table(spark, data_dir, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 8).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return shards.shuffle_into_shards(docs, 24).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
