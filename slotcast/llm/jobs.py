@@ -4,7 +4,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import language, passages, quality, shards, substrings, toxicity
+from slotcast.llm import benchmarks, language, passages, quality, shards, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,9 @@ def run_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
     return shards.shuffle_into_shards(docs, 24).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of a document and a benchmark item that it holds."""
+    found = benchmarks.find_benchmark_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    return found.drop("uid")

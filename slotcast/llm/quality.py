@@ -136,7 +136,7 @@ def covariance_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     return found.join(scale, "pool")
 
 
-def apply_quality_rules(docs: DataFrame, cutoff: float = 14.0, least_rows: int = 500, text_col: str = "text",
+def apply_quality_rules(docs: DataFrame, cutoff: float = 36.0, least_rows: int = 500, text_col: str = "text",
                         lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """docs without its text, plus the statistics, base_failed, distance and kept.
 
