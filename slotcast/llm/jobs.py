@@ -1,10 +1,12 @@
 """The operators applied to the stored tables `documents`, `conversations`,
 `benchmark` and `labels` below a data folder; one function for each job."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import benchmarks, language, passages, quality, shards, substrings, toxicity
+from slotcast.llm import benchmarks, language, passages, pieces, quality, shards, similarity, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,3 +65,22 @@ def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds."""
     found = benchmarks.find_benchmark_items(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
     return found.drop("uid")
+
+
+def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents linked by 85% of their 4-word shingles, as components."""
+    found = similarity.near_duplicates(table(spark, data_dir, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
+
+
+def piece_model(folder: str | None = None) -> pieces.PieceModel:
+    """The model file in `folder`, or else in the folder that TOKENIZER_DIR names."""
+    return pieces.load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def run_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of each document, and whether they spell its text again."""
+    model = piece_model()
+    coded = pieces.encode_pieces(table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    back = pieces.decode_pieces(coded, model)
+    return back.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
