@@ -37,7 +37,8 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes removed from each document because 400 of them stand elsewhere too."""
     out = substrings.remove_repeated_substrings(table(spark, data_dir, "documents"), 400)
-    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                      F.sha2(F.coalesce("kept", F.lit("").cast("binary")), 256).alias("kept_sha256"))
 
 
 def run_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def _windows(size: int, buckets: int):
     return run
 
 
-def _cut(size: int):
+def _cut(size: int, whole_characters: bool):
     def run(batches):
         for table in slices(batches):
             texts = Texts(table.column("text"))
@@ -130,6 +130,9 @@ def _cut(size: int):
             np.add.at(depth, np.concatenate((f.lo[whole], single)), 1)
             np.add.at(depth, np.concatenate((f.hi[whole], single)) + size, -1)
             gone = np.cumsum(depth)[:-1] > 0
+            if whole_characters and len(gone):
+                lead = (texts.data & 0xC0) != 0x80
+                gone = np.logical_or.reduceat(gone, np.flatnonzero(lead))[np.cumsum(lead) - 1]
             left = np.concatenate(([0], np.cumsum(~gone)))[texts.offsets]
             kept = texts.data[~gone].tobytes()
             opens = gone.copy()
@@ -137,23 +140,24 @@ def _cut(size: int):
             heads = texts.offsets[:-1][np.diff(texts.offsets) > 0]
             opens[heads] = gone[heads]
             spans = np.diff(np.concatenate(([0], np.cumsum(opens)))[texts.offsets])
-            n = np.diff(texts.offsets)
+            n, valid = np.diff(texts.offsets), table.column("text").is_valid().to_pylist()
             out = table.drop_columns(["text", "uid", "families", "windows"])
             for name, values, kind in (("n_bytes", n, pa.int64()), ("n_removed", n - np.diff(left), pa.int64()), ("n_spans", spans, pa.int64()),
-                                       ("kept", [kept[a:b] for a, b in zip(left[:-1].tolist(), left[1:].tolist())], pa.binary())):
+                                       ("kept", [kept[a:b] if known else None for a, b, known in zip(left[:-1].tolist(), left[1:].tolist(), valid)], pa.binary())):
                 out = out.append_column(name, pa.array(values, kind))
             yield from out.to_batches()
     return run
 
 
 def remove_repeated_substrings(docs: DataFrame, size: int = 400, id_col: str = "doc_id", text_col: str = "text",
-                               keep: tuple[str, ...] = ()) -> DataFrame:
+                               keep: tuple[str, ...] = (), whole_characters: bool = False) -> DataFrame:
     """id, the columns of `keep`, n_bytes, n_removed, n_spans (maximal removed
     runs) and kept (the remaining UTF-8 bytes, joined) of each row.
 
     Every byte goes that is covered by a string of `size` bytes which also
-    starts anywhere else, in the same text or another.  A NULL or empty text
-    has no bytes.  A row that repeats id and text in full is the same document:
+    starts anywhere else, in the same text or another; with `whole_characters`,
+    so does the rest of a character that loses a byte.  A NULL or empty text
+    has no bytes; kept is NULL for a NULL text.  A row that repeats id and text in full is the same document:
     it is no second copy, and gets the same result."""
     if size < 64:
         raise ValueError("size must be at least 64 bytes")
@@ -171,6 +175,6 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, id_col: str = "
     marked = own.join(found, "uid", "left").withColumn("families", F.coalesce("families", no)).withColumn("windows", F.coalesce("windows", no))
     kinds = "".join(f"{f.name} {f.dataType.simpleString()}, " for f in own.schema if f.name not in ("text", "uid"))
     out = marked.select(*[f.name for f in own.schema], "families", "windows").mapInArrow(
-        _cut(size), kinds + "n_bytes long, n_removed long, n_spans long, kept binary")
+        _cut(size, whole_characters), kinds + "n_bytes long, n_removed long, n_spans long, kept binary")
     return out.select(F.col("doc_id").alias(id_col), *[F.col(f"keep_{c}").alias(c) for c in keep],
                       "n_bytes", "n_removed", "n_spans", "kept")
