@@ -1,5 +1,6 @@
 """Session-level settings: where to write intermediate tables, broadcast limits."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,9 +19,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by spark.checkpoint.dir.
 
     Intermediate tables, stream checkpoints and sinks go below it, so they
-    survive the loss of any executor."""
+    survive the loss of any executor.  Where it is unset, a session on a local
+    master gets a temporary folder; on a cluster that is an error."""
     jdir = spark.sparkContext.getCheckpointDir()
     folder = jdir or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and spark.sparkContext.master.startswith("local") and not spark.sparkContext.master.startswith("local-cluster"):
+        folder = tempfile.mkdtemp(prefix="run-")
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
