@@ -21,7 +21,7 @@ from sentencepiece import sentencepiece_model_pb2
 from slotcast.llm.textbytes import slices
 
 MARK = "▁"
-SLICE = 12 << 20
+SLICE = 6 << 20
 
 
 class PieceModel:

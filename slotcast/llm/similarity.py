@@ -23,7 +23,11 @@ from slotcast.llm.textbytes import Rolling, Texts, mix, slices, window_starts
 
 # Share of all tokens, by hash, that is checked for other holders.
 CHECKED = 0.25
+# The same limit for tokens, which are the upper half of a hash.
+CHECKED_TOKEN = int(CHECKED * 2**32)
 ORDERS = 3
+# Text on either side of the pairs that are compared at once.
+PAIR_BYTES = 1 << 20
 
 
 def shingle_sets(column, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,9 +68,11 @@ def _sizes(width: int, percent: int):
         for table in slices(batches):
             key, bounds = shingle_sets(table.column("text"), width)
             sent = np.diff(np.concatenate(([0], np.cumsum(_checked(key, bounds, percent))))[bounds])
+            low = np.diff(np.concatenate(([0], np.cumsum(key < np.uint64(CHECKED_TOKEN << 32))))[bounds])
             ids = _set_ids(key, bounds)
             yield from table.drop_columns(["text"]).append_column("n_shingles", pa.array(np.diff(bounds), pa.int64())).append_column(
-                "n_sent", pa.array(sent, pa.int64())).append_column("set_id", pa.array(ids, pa.int64())).to_batches()
+                "n_sent", pa.array(sent, pa.int64())).append_column(
+                "n_low", pa.array(low, pa.int64())).append_column("set_id", pa.array(ids, pa.int64())).to_batches()
     return run
 
 
@@ -79,20 +85,25 @@ def _tokens(width: int, percent: int, buckets: int):
             lone[np.unique(ids, return_index=True)[1]] = True
             use = np.flatnonzero(_checked(key, bounds, percent) & np.repeat(lone, np.diff(bounds)))
             doc = np.searchsorted(bounds, use, side="right") - 1
-            token = (key[use] >> np.uint64(8)).astype(np.uint32).view(np.int32)
+            token = (key[use] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield from send(doc, token, key[use], ids, ids, buckets)
     return run
 
 
 def _linked(width: int, percent: int):
+    def sets_of_rows(column):
+        """Tokens of each row, made once for each distinct text."""
+        coded = column.combine_chunks().dictionary_encode()
+        key, bounds = shingle_sets(coded.dictionary, width)
+        text = coded.indices.to_numpy()
+        sizes = np.diff(bounds)[text]
+        row = np.repeat(np.arange(len(text)), sizes)
+        at = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + bounds[text][row]
+        return key[at] ^ mix(row.astype(np.uint64) + np.uint64(1)), row, sizes
+
     def run(batches):
-        for table in slices(batches, text="text_a"):
-            own = []
-            for name in ("text_a", "text_b"):
-                key, bounds = shingle_sets(table.column(name), width)
-                row = np.repeat(np.arange(table.num_rows, dtype=np.uint64), np.diff(bounds))
-                own.append((key ^ mix(row + np.uint64(1)), row.astype(np.int64), np.diff(bounds)))
-            (a, row, size_a), (b, _, size_b) = own
+        for table in slices(batches, text="text_a", limit=PAIR_BYTES):
+            (a, row, size_a), (b, _, size_b) = sets_of_rows(table.column("text_a")), sets_of_rows(table.column("text_b"))
             both = np.bincount(row[np.isin(a, b)], minlength=table.num_rows)
             yield from table.select(["a", "b"]).filter(pa.array(100 * both >= percent * (size_a + size_b - both))).to_batches()
     return run
@@ -113,24 +124,29 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     own = with_uid(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     kind = own.schema["doc_id"].dataType.simpleString()
-    sets = written(own.mapInArrow(_sizes(width, percent), f"doc_id {kind}, uid long, n_shingles long, n_sent long, set_id long"), "sets")
+    sets = written(own.mapInArrow(_sizes(width, percent), f"doc_id {kind}, uid long, n_shingles long, n_sent long, n_low long, set_id long"), "sets")
     shared = answers(own.select("text").mapInArrow(_tokens(width, percent, bucket_count(own)), SENT)).select(
         F.col("uid").alias("set_id"), F.array_distinct(F.concat("first", "later")).alias("tokens"))
-    one = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("n_sent").alias("n_sent"), F.min("uid").alias("uid"))
+    one = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("n_sent").alias("n_sent"), F.first("n_low").alias("n_low"),
+                                                                F.min("uid").alias("uid"))
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     room = (prefix - (F.col("n_sent") - F.size("tokens"))).cast("int")
     ordered = [F.transform(F.slice(F.array_sort(F.transform("tokens", lambda t, k=k: F.struct(F.xxhash64(t, F.lit(k)).alias("h"), t.alias("t")))),
                                    F.lit(1), F.greatest(room, F.lit(0))), lambda x: x["t"]).alias(f"p{k}") for k in range(ORDERS)]
-    heads = written(shared.join(one, "set_id").filter(room > 0).select("set_id", "n", "uid", *ordered), "prefixes")
+    heads = written(shared.join(one, "set_id").filter(room > 0).select(
+        "set_id", "n", "n_low", "uid", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
     texts = written(own.join(heads.select("uid", "set_id"), "uid").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     rows = written(heads.select("set_id", "n", F.explode("p0").alias("token")), "tokens")
 
     def verified(pairs, name):
         """Links among candidate pairs a < b."""
-        side = lambda s: heads.select(F.col("set_id").alias(s), *[F.col(f"p{k}").alias(f"{s}{k}") for k in range(1, ORDERS)])
+        side = lambda s: heads.select(F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "n_low", "low", *[f"p{k}" for k in range(1, ORDERS)])])
         pairs = pairs.join(side("a"), "a").join(side("b"), "b")
         for k in range(1, ORDERS):
-            pairs = pairs.filter(F.arrays_overlap(f"a{k}", f"b{k}"))
+            pairs = pairs.filter(F.arrays_overlap(f"p{k}_a", f"p{k}_b"))
+        # Linked sets share so much that either lacks few tokens of the other, among the checked ones too.
+        least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
+        pairs = pairs.filter(F.size(F.array_intersect("low_a", "low_b")) >= least + F.greatest(F.col("n_low_a") - F.col("n_a"), F.col("n_low_b") - F.col("n_b")))
         text = lambda s: texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}"))
         pairs = pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b")
         return written(pairs.mapInArrow(_linked(width, percent), "a long, b long"), name)
