@@ -9,9 +9,8 @@ A character's five bits fall at fixed places of the two axes: an even
 (0-based) character gives longitude its bits 1, 3, 5 and latitude its bits
 2, 4; an odd one the other way round.  So each axis is a sum of independent
 per-character dyadic fractions, lo + span * sum + span / 2^(axis bits + 1),
-exact in double precision for any key of up to 21 characters, and evaluated
-in generated code with no row reaching Python.  Characters after the 24th
-lie below double precision and are not read.
+exact in double precision for any key of up to 21 characters.  Every character
+is read, and no row reaches Python.
 """
 
 from pyspark.sql import Column
@@ -20,8 +19,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.text import col_of
 from slotcast.schema import GEOHASH_ALPHABET
 
-_VALID = "^[" + GEOHASH_ALPHABET + "]+$"
-_MAX_CHARS = 24
+_VALID = "^[" + GEOHASH_ALPHABET + "]+\\z"
 
 
 def _bit(d: Column, k: int) -> Column:
@@ -29,24 +27,20 @@ def _bit(d: Column, k: int) -> Column:
 
 
 def _decode(key: Column) -> tuple[Column, Column]:
-    length = F.length(key)
-    alphabet = F.lit(GEOHASH_ALPHABET)
-    lat_sum, lon_sum = F.lit(0.0), F.lit(0.0)
-    for i in range(_MAX_CHARS):
-        d = F.instr(alphabet, F.substring(key, i + 1, 1)) - 1
+    def add(sums, i):
+        d = F.instr(F.lit(GEOHASH_ALPHABET), F.substring(key, i + 1, F.lit(1))) - 1
         three = _bit(d, 4) * 4 + _bit(d, 2) * 2 + _bit(d, 0)   # bits at even offsets
         two = _bit(d, 3) * 2 + _bit(d, 1)                     # bits at odd offsets
-        before = 5 * (i // 2)
-        if i % 2 == 0:
-            lon_part, lon_end, lat_part, lat_end = three, before + 3, two, before + 2
-        else:
-            lon_part, lon_end, lat_part, lat_end = two, before + 5, three, before + 5
-        present = length > i
-        lon_sum = lon_sum + F.when(present, lon_part * F.lit(2.0 ** -lon_end)).otherwise(F.lit(0.0))
-        lat_sum = lat_sum + F.when(present, lat_part * F.lit(2.0 ** -lat_end)).otherwise(F.lit(0.0))
-    nbits = F.least(length, F.lit(_MAX_CHARS)) * 5
-    lat = F.lit(-90.0) + F.lit(180.0) * lat_sum + F.lit(90.0) / F.pow(F.lit(2.0), F.floor(nbits / 2))
-    lon = F.lit(-180.0) + F.lit(360.0) * lon_sum + F.lit(180.0) / F.pow(F.lit(2.0), F.ceil(nbits / 2))
+        even, before = i % 2 == 0, F.floor(i / 2) * 5
+        part = lambda bits, width: bits * F.pow(F.lit(2.0), -(before + width))
+        return F.struct((sums["lat"] + F.when(even, part(two, 2)).otherwise(part(three, 5))).alias("lat"),
+                        (sums["lon"] + F.when(even, part(three, 3)).otherwise(part(two, 5))).alias("lon"))
+
+    places = F.sequence(F.lit(0), F.greatest(F.length(key) - 1, F.lit(0)))
+    sums = F.aggregate(places, F.struct(F.lit(0.0).alias("lat"), F.lit(0.0).alias("lon")), add)
+    nbits = F.length(key) * 5
+    lat = F.lit(-90.0) + F.lit(180.0) * sums["lat"] + F.lit(90.0) / F.pow(F.lit(2.0), F.floor(nbits / 2))
+    lon = F.lit(-180.0) + F.lit(360.0) * sums["lon"] + F.lit(180.0) / F.pow(F.lit(2.0), F.ceil(nbits / 2))
     return lat, lon
 
 

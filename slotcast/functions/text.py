@@ -7,7 +7,7 @@ from slotcast.schema import NA_TOKENS
 
 # A decimal number: optional sign, digits, optional fraction.  Guards
 # try_cast, which would otherwise also accept text such as '7d' or ' 7'.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Unicode White_Space characters, tabs included; trim() alone removes only
 # spaces.

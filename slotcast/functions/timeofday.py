@@ -12,11 +12,14 @@ MORNING_PEAK = (7, 10)
 EVENING_PEAK = (16, 19)
 LATE_NIGHT = (0, 5)
 SLOTS_PER_DAY = 96
+# Larger hours or minutes would not fit the derived integers; they count as not numeric.
+LARGEST_PART = 30_000_000
 
 
 def _part(parts: Column, i: int) -> Column:
     p = F.get(parts, i)
-    return F.when(p.rlike(DECIMAL_PATTERN), p.try_cast("double").try_cast("int"))
+    value = F.when(p.rlike(DECIMAL_PATTERN), p.try_cast("double"))
+    return F.when(F.abs(value) <= LARGEST_PART, value.cast("int"))
 
 
 def time_of_day_columns(timestamp) -> dict[str, Column]:
@@ -53,18 +56,19 @@ def time_of_day_columns(timestamp) -> dict[str, Column]:
 
 # A strict wall-clock time: H:M with one- or two-digit parts, H 0-23, M 0-59,
 # optionally ':SS' with two-digit seconds 00-59.
-STRICT_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:[0-5][0-9])?$"
+STRICT_TIME_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9])(:[0-5][0-9])?\z"
 
 
-def strict_slot_start(day, timestamp, epoch="2024-01-01 00:00:00") -> Column:
-    """UTC instant a slot starts: epoch + (day - 1) days + H hours + M minutes.
+def strict_slot_start(day, timestamp, epoch_seconds=1704067200) -> Column:
+    """UTC instant a slot starts: epoch (2024-01-01T00:00Z) + (day - 1) days + H
+    hours + M minutes, whatever the session's time zone.
     NULL when the text is not a strict time."""
     ts = col_of(timestamp)
     ok = ts.rlike(STRICT_TIME_PATTERN)
     h = F.regexp_extract(ts, STRICT_TIME_PATTERN, 1).cast("int")
     m = F.regexp_extract(ts, STRICT_TIME_PATTERN, 2).cast("int")
     seconds = (col_of(day) - 1) * 86400 + h * 3600 + m * 60
-    start = F.timestamp_seconds(F.unix_timestamp(F.lit(epoch)) + seconds)
+    start = F.timestamp_seconds(F.lit(epoch_seconds) + seconds)
     return F.when(ok, start)
 
 

@@ -1,7 +1,8 @@
 """Cleaning of stacked observations: row-local derivations plus fitted fills.
 
-`derive_row_features` needs no fitting: time of day, geohash key, parent
-cells and centre, missing flags, text clean-up, parsed lanes and temperature.
+`derive_row_features` needs no fitting and no join: time of day, geohash key
+and parent cells, missing flags, text clean-up, parsed lanes and temperature.
+`with_cell_centres` joins the coordinates where they are asked for.
 The fills (lane median, hierarchical temperature medians, temperature caps)
 are fitted on labelled rows only and applied to both splits, each as a small
 lookup: a one-row table cross joined by broadcast, or a (Weather, hour)
@@ -27,7 +28,7 @@ def derive_row_features(stacked: DataFrame) -> DataFrame:
     time_cols = time_of_day_columns("timestamp")
     key = F.coalesce(F.col("geohash"), F.lit(MISSING_GEOHASH))
     text = {c: fill_then_strip(c, UNKNOWN) for c in TEXT_ATTRIBUTES}
-    rows = stacked.select(
+    return stacked.select(
         "is_train", "Index", "day", "demand", "timestamp",
         *[v.alias(k) for k, v in time_cols.items()],
         key.alias("geohash"),
@@ -44,6 +45,10 @@ def derive_row_features(stacked: DataFrame) -> DataFrame:
         parse_decimal("NumberofLanes").alias(LANES_PARSED),
         parse_decimal("Temperature").alias(TEMP_PARSED),
     )
+
+
+def with_cell_centres(rows: DataFrame) -> DataFrame:
+    """rows plus geo_lat and geo_lon of their geohash key."""
     return join_lookup(rows, cell_centres(rows), on=["geohash"])
 
 
@@ -185,4 +190,4 @@ def clean_observations(stacked: DataFrame, global_params: DataFrame | None = Non
     out = apply_lane_fill(prepared, global_params)
     out = apply_temperature_fill(out, global_params, temperature_groups)
     out = apply_temperature_caps(out, global_params)
-    return out.select(*CLEAN_COLUMNS)
+    return with_cell_centres(out).select(*CLEAN_COLUMNS)

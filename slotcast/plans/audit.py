@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.operators.cleaning import (apply_lane_fill, clean_observations,
-                                         derive_row_features, fit_global_parameters)
+                                         derive_row_features, fit_global_parameters,
+                                         with_cell_centres)
 from slotcast.operators.keystats import unpivot_keys
 from slotcast.operators.labels import dense_codes, label_vocabulary
 from slotcast.schema import LABEL_COLUMNS, TEST_SCHEMA, TRAIN_SCHEMA
@@ -126,7 +127,7 @@ def run_target_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- level shares and drift ------------------------------------------------------------
 
 def _shares(stacked: DataFrame, columns: list[str]) -> DataFrame:
-    """column, level, train_share, test_share (fractions, 0 when absent)."""
+    """column, level, train_pct, test_pct (percent of each table's rows, 0 when absent)."""
     long = unpivot_keys(stacked, columns, ["is_train"]).withColumnRenamed("value", "level")
     counts = long.groupBy("column", "level").agg(
         F.count_if(F.col("is_train")).alias("__tr"), F.count_if(~F.col("is_train")).alias("__te"))
@@ -134,8 +135,8 @@ def _shares(stacked: DataFrame, columns: list[str]) -> DataFrame:
                          F.count_if(~F.col("is_train")).alias("__nte"))
     return counts.crossJoin(F.broadcast(totals)).select(
         "column", "level",
-        F.coalesce(F.try_divide(F.col("__tr"), F.col("__ntr")), F.lit(0.0)).alias("train_share"),
-        F.coalesce(F.try_divide(F.col("__te"), F.col("__nte")), F.lit(0.0)).alias("test_share"))
+        F.coalesce(F.try_divide(100.0 * F.col("__tr"), F.col("__ntr")), F.lit(0.0)).alias("train_pct"),
+        F.coalesce(F.try_divide(100.0 * F.col("__te"), F.col("__nte")), F.lit(0.0)).alias("test_pct"))
 
 
 SHARE_COLUMNS = ["RoadType", "LargeVehicles", "Landmarks", "Weather", "NumberofLanes"]
@@ -143,10 +144,10 @@ SHARE_COLUMNS = ["RoadType", "LargeVehicles", "Landmarks", "Weather", "NumberofL
 
 def category_share_compare(stacked_raw: DataFrame, columns=SHARE_COLUMNS) -> DataFrame:
     s = _shares(stacked_raw, columns)
-    w = Window.partitionBy("column").orderBy(F.desc("train_share"), F.desc("test_share"),
+    w = Window.partitionBy("column").orderBy(F.desc("train_pct"), F.desc("test_pct"),
                                              F.asc_nulls_first("level"))
-    return s.select("column", "level", F.bround(F.col("train_share") * 100, 2).alias("train_pct"),
-                    F.bround(F.col("test_share") * 100, 2).alias("test_pct"),
+    return s.select("column", "level", F.bround("train_pct", 2).alias("train_pct"),
+                    F.bround("test_pct", 2).alias("test_pct"),
                     F.row_number().over(w).alias("rank"))
 
 
@@ -160,11 +161,11 @@ DRIFT_COLUMNS = ["hour", "time_index", "RoadType", "Weather", "NumberofLanes",
 
 def distribution_drift(clean: DataFrame, columns=DRIFT_COLUMNS, top: int = 15) -> DataFrame:
     s = _shares(clean, columns).filter(F.col("level").isNotNull())
-    diff = F.abs(F.col("train_share") - F.col("test_share")) * 100
+    diff = F.abs(F.col("train_pct") - F.col("test_pct"))
     w = Window.partitionBy("column").orderBy(F.desc("__d"), F.asc("level"))
     ranked = s.withColumn("__d", diff).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
-    return ranked.select("column", "level", F.bround(F.col("train_share") * 100, 2).alias("train_pct"),
-                         F.bround(F.col("test_share") * 100, 2).alias("test_pct"),
+    return ranked.select("column", "level", F.bround("train_pct", 2).alias("train_pct"),
+                         F.bround("test_pct", 2).alias("test_pct"),
                          F.bround("__d", 2).alias("abs_diff_pct"), "rank")
 
 
@@ -249,4 +250,4 @@ def location_summary(keys: DataFrame) -> DataFrame:
 
 
 def run_location_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return location_summary(derive_row_features(load_stacked(spark, data_dir)))
+    return location_summary(with_cell_centres(derive_row_features(load_stacked(spark, data_dir))))

@@ -4,7 +4,8 @@ label vocabularies and the final gap fill, each on the cleaned keys."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.cleaning import apply_lane_fill, derive_row_features, fit_global_parameters
+from slotcast.operators.cleaning import (apply_lane_fill, derive_row_features, fit_global_parameters,
+                                         with_cell_centres)
 from slotcast.operators.encoding import (expanding_lookup, frequency_encode, frequency_lookup,
                                          oof_lookup, prior, target_encode_expanding,
                                          target_encode_full, target_encoding_lookup)
@@ -146,5 +147,5 @@ def run_apply_saved_label_vocabulary(spark: SparkSession, data_dir: str) -> Data
 
 
 def run_final_median_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    keys = _keys(spark, data_dir).select(*KEY, "geo_lat", "geo_lon")
+    keys = with_cell_centres(_keys(spark, data_dir)).select(*KEY, "geo_lat", "geo_lon")
     return final_median_fill(keys, ["geo_lat", "geo_lon"])

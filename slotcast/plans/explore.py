@@ -235,6 +235,7 @@ def _pair_moments(columns: list[str]):
     def run(batches):
         k = len(columns)
         n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
+        low = np.full((k, k), np.inf); high = np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64)
             m = (~np.isnan(x)).astype(np.float64)
@@ -243,10 +244,14 @@ def _pair_moments(columns: list[str]):
             sa += u.T @ m          # sa[i, j]  = sum of column i where j is also present
             saa += (u * u).T @ m
             sab += u.T @ u
+            for j in range(k):     # low[i, j] = least of column i where j is also present
+                both = m * m[:, [j]] > 0
+                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
+                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
         rows = [(columns[i], columns[j], float(n[i, j]), float(sa[i, j]), float(sa[j, i]),
-                 float(saa[i, j]), float(saa[j, i]), float(sab[i, j]))
+                 float(saa[i, j]), float(saa[j, i]), float(sab[i, j]), low[i, j], high[i, j], low[j, i], high[j, i])
                 for i in range(k) for j in range(k)]
-        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "sa", "sb", "saa", "sbb", "sab"])
+        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "sa", "sb", "saa", "sbb", "sab", "la", "ha", "lb", "hb"])
     return run
 
 
@@ -256,21 +261,22 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
 
     One pass: each task forms the pairwise moment matrices of its rows with
     numpy, Spark adds them (k*k rows per task).  Columns are first shifted by
-    their minimum so constant columns have exactly zero variance and large
-    offsets do not cost precision."""
+    their minimum so large offsets do not cost precision; a column that is
+    constant on a pair's rows is told by its least and greatest value there."""
     mins = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in columns])
     shifted = df.crossJoin(F.broadcast(mins.select(*[F.col(c).alias(f"__min_{c}") for c in columns]))).select(
         *[(F.col(c).cast("double") - F.col(f"__min_{c}")).alias(c) for c in columns])
-    schema = "col_a string, col_b string, n double, sa double, sb double, saa double, sbb double, sab double"
+    schema = "col_a string, col_b string, n double, sa double, sb double, saa double, sbb double, sab double, la double, ha double, lb double, hb double"
     sums = (shifted.mapInPandas(_pair_moments(columns), schema)
             .groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in
-                                             ["n", "sa", "sb", "saa", "sbb", "sab"]]))
+                                             ["n", "sa", "sb", "saa", "sbb", "sab"]],
+                                            *[F.min(c).alias(c) for c in ["la", "lb"]], *[F.max(c).alias(c) for c in ["ha", "hb"]]))
     n = F.col("n")
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
     syy = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    r = F.when((n >= 2) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
-    return sums.select("col_a", "col_b", F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"),
+    r = F.when((n >= 2) & (F.col("la") < F.col("ha")) & (F.col("lb") < F.col("hb")) & (sxx > 0) & (syy > 0), sxy / F.sqrt(sxx * syy))
+    return sums.select("col_a", "col_b", F.when(r.isNotNull(), F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0))).alias("r"),
                        n.cast("long").alias("n"))
 
 

@@ -21,6 +21,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
         text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
         raw = (spark.read.schema(text).option("header", True)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .option("escape", '"')  # quotes inside fields are doubled
                .csv(path))
         return raw.select([
             raw[f.name] if isinstance(f.dataType, T.StringType)

@@ -23,10 +23,7 @@ from slotcast.schema import FEED_SCHEMA, GEOHASH_ALPHABET, MISSING_GEOHASH
 from slotcast.sources.observations import labelled_only, load_train
 
 FEED_COLUMNS = [f.name for f in FEED_SCHEMA.fields]
-_VALID_CELL = "^[" + GEOHASH_ALPHABET + "]{1,12}$"
-# The feed is stored in arrival order, so received_at never runs backwards
-# by more than this; deduplication state older than it is dropped.
-ARRIVAL_DISORDER = "1 hour"
+_VALID_CELL = "^[" + GEOHASH_ALPHABET + "]{1,12}\\z"
 
 
 def feed_source(spark: SparkSession, data_dir: str) -> str:
@@ -62,9 +59,11 @@ def _start(writer, checkpoint: str):
 
 def ingest_feed(stream: DataFrame, out_dir: str) -> tuple[str, str]:
     """Append each distinct valid row once to `out_dir/valid` and each distinct
-    invalid row, with its reason, to `out_dir/quarantine`."""
-    tagged = stream.withColumn("reason", rejection_reason(stream)).withWatermark(
-        "received_at", ARRIVAL_DISORDER)
+    invalid row, with its reason, to `out_dir/quarantine`.
+
+    Rows may land in any order and any time late, so the deduplication state
+    has no watermark; it holds one entry for each distinct row."""
+    tagged = stream.withColumn("reason", rejection_reason(stream))
     valid = tagged.filter(F.col("reason").isNull()).dropDuplicates(FEED_COLUMNS).select(*FEED_COLUMNS)
     bad = tagged.filter(F.col("reason").isNotNull()).dropDuplicates(FEED_COLUMNS + ["reason"])
     _start(valid.writeStream.format("parquet").option("path", f"{out_dir}/valid"),
@@ -85,23 +84,20 @@ def run_feed_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_changelog(updates: DataFrame, out_dir: str, checkpoint: str) -> str:
     def write_batch(batch: DataFrame, batch_id: int):
         batch.write.mode("overwrite").parquet(f"{out_dir}/batch={batch_id}")
+    # An empty first part, so that a feed without rows reads as an empty log.
+    updates.sparkSession.createDataFrame([], updates.schema).write.mode("overwrite").parquet(f"{out_dir}/batch=-1")
     _start(updates.writeStream.outputMode("update").foreachBatch(write_batch), checkpoint)
     return out_dir
 
 
-def read_changelog(spark: SparkSession, out_dir: str, key: list[str], schema: str) -> DataFrame:
+def read_changelog(spark: SparkSession, out_dir: str, key: list[str]) -> DataFrame:
     """Each key's row from the latest micro-batch that updated it."""
-    from pyspark.sql.utils import AnalysisException
-    try:
-        log = spark.read.parquet(out_dir)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
     w = Window.partitionBy(*key).orderBy(F.desc("batch"))
-    return log.withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch")
+    return spark.read.parquet(out_dir).withColumn("__r", F.row_number().over(w)).filter("__r = 1").drop("__r", "batch")
 
 
 def latest_revisions(stream: DataFrame, out_dir: str) -> str:
-    valid = stream.filter(rejection_reason(stream).isNull()).withWatermark("received_at", ARRIVAL_DISORDER)
+    valid = stream.filter(rejection_reason(stream).isNull())
     pairs = valid.dropDuplicates(["obs_id", "received_at", "demand"])
     latest = pairs.groupBy("obs_id").agg(
         F.max(F.struct("received_at", "demand", "geohash", "day", "timestamp")).alias("__l"),
@@ -111,14 +107,10 @@ def latest_revisions(stream: DataFrame, out_dir: str) -> str:
     return write_changelog(updates, f"{out_dir}/latest", f"{out_dir}/_checkpoints/latest")
 
 
-LATEST_SCHEMA = ("obs_id bigint, geohash string, day int, timestamp string, demand double, "
-                 "received_at timestamp, revisions bigint")
-
-
 def run_feed_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "feed-latest")
     log = latest_revisions(read_feed_stream(spark, feed_source(spark, data_dir)), out)
-    return read_changelog(spark, log, ["obs_id"], LATEST_SCHEMA).select(
+    return read_changelog(spark, log, ["obs_id"]).select(
         "obs_id", "geohash", "day", "timestamp", "demand", "received_at", "revisions")
 
 
@@ -137,7 +129,7 @@ def slot_profile_stream(stream: DataFrame, out_dir: str, allowed_lateness_minute
 def run_feed_slot_profile_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "feed-slots")
     log = slot_profile_stream(read_feed_stream(spark, feed_source(spark, data_dir)), out)
-    per_obs = read_changelog(spark, log, ["obs_id"], "obs_id bigint, day int, time_index int, demand double")
+    per_obs = read_changelog(spark, log, ["obs_id"])
     return per_obs.groupBy("day", "time_index").agg(
         F.avg("demand").alias("mean_demand"), F.count_distinct("obs_id").alias("observations"))
 
@@ -156,11 +148,10 @@ def cell_frequency_stream(stream: DataFrame, out_dir: str) -> str:
 def run_feed_cell_frequency_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "feed-cells")
     log = cell_frequency_stream(read_feed_stream(spark, feed_source(spark, data_dir)), out)
-    cells = read_changelog(spark, log, ["geohash"], "geohash string, observations bigint")
+    cells = read_changelog(spark, log, ["geohash"])
     # Share of all distinct observations of the feed (an observation whose
     # key changed between deliveries counts under each of its keys).
-    total = read_changelog(spark, log.replace("/cells", "/total"), ["__all"],
-                           "__all int, observations bigint").select(F.col("observations").alias("__t"))
+    total = read_changelog(spark, log.replace("/cells", "/total"), ["__all"]).select(F.col("observations").alias("__t"))
     return cells.crossJoin(F.broadcast(total)).select(
         "geohash", "observations", (F.col("observations") / F.col("__t")).alias("share"))
 
@@ -186,8 +177,8 @@ def run_feed_unseen_cells_stream(spark: SparkSession, data_dir: str) -> DataFram
     known = train.select("geohash").filter(F.col("geohash").isNotNull()).distinct()
     known = known.checkpoint(eager=True)
     first, counts = unseen_cells_stream(read_feed_stream(spark, feed_source(spark, data_dir)), known, out)
-    a = read_changelog(spark, first, ["geohash"], "geohash string, first_received_at timestamp")
-    b = read_changelog(spark, counts, ["geohash"], "geohash string, observations bigint")
+    a = read_changelog(spark, first, ["geohash"])
+    b = read_changelog(spark, counts, ["geohash"])
     return a.join(b, "geohash").select("geohash", "first_received_at", "observations")
 
 

@@ -63,3 +63,54 @@ def test_time_of_day(spark):
         r = got[t]
         assert (r["hour"], r["minute"], r["time_index"], r["timestamp_invalid"]) == (h, m, ti, bad), t
         assert (r["is_morning_peak"], r["is_evening_peak"], r["is_late_night"], r["is_peak_hour"]) == flags, t
+
+
+def test_trailing_newlines_and_huge_parts(spark):
+    from slotcast.functions.geohash import decode_columns
+    from slotcast.functions.text import parse_decimal
+    from slotcast.functions.timeofday import time_of_day_columns
+    df = spark.createDataFrame([("sz3kp7\n", "3\n", "1705312800")], "g string, n string, t string")
+    lat, lon = decode_columns("g")
+    times = time_of_day_columns("t")
+    row = df.select(lat.alias("lat"), parse_decimal("n").alias("n"), times["hour"].alias("h"), times["timestamp_invalid"].alias("bad")).first()
+    assert tuple(row) == (None, None, 0, 1)
+
+
+def test_slots_do_not_follow_the_session_time_zone(spark):
+    from slotcast.functions.timeofday import strict_slot_start
+    df = spark.createDataFrame([(1, "7:15")], "day int, t string")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert df.select(strict_slot_start("day", "t").cast("long")).first()[0] == 1704067200 + 7 * 3600 + 15 * 60
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_csv_with_doubled_quotes(spark, tmp_path):
+    from slotcast.schema import TRAIN_SCHEMA
+    from slotcast.sources.observations import _read
+    names = [f.name for f in TRAIN_SCHEMA.fields]
+    values = {"Index": "7", "RoadType": '"the ""old"" road, north"', "Weather": "Sunny"}
+    (tmp_path / "train.csv").write_text(",".join(names) + "\n" + ",".join(values.get(n, "") for n in names) + "\n")
+    row = _read(spark, str(tmp_path / "train.csv"), TRAIN_SCHEMA, "csv").first()
+    assert (row.Index, row.RoadType, row.Weather) == (7, 'the "old" road, north', "Sunny")
+
+
+def test_shares_round_half_to_even_once(spark):
+    from slotcast.plans.audit import category_share_compare
+    df = spark.range(3360).selectExpr("true as is_train", "if(id < 483, 'a', 'b') as RoadType")
+    assert {r.level: r.train_pct for r in category_share_compare(df, ["RoadType"]).collect()}["a"] == 14.38
+
+
+def test_no_correlation_where_a_column_is_constant_on_the_pair(spark):
+    from slotcast.plans.explore import correlation_matrix
+    df = spark.createDataFrame([(0.1, 1.0), (0.1, 2.0), (0.1, 4.0), (0.7, None), (0.0, None)], "a double, b double")
+    found = {(r.col_a, r.col_b): r.r for r in correlation_matrix(df, ["a", "b"]).collect()}
+    assert found["a", "b"] is None and found["b", "a"] is None and abs(found["a", "a"] - 1) < 1e-9
+
+
+def test_time_features_need_no_join(spark, data_root):
+    from slotcast.plans import cleaning, explore
+    for job in (cleaning.run_time_of_day_features, explore.run_slot_profile):
+        plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan

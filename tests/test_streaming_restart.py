@@ -1,4 +1,4 @@
-"""A feed that lands in pieces, processed over several starts, ends in the
+"""A feed that lands in pieces and out of order, processed over several starts, ends in the
 same tables as one run over the whole feed."""
 
 import os
@@ -12,7 +12,7 @@ from slotcast.streaming import feed
 
 
 def _land(spark, src, dst, parts):
-    rows = spark.read.parquet(src).orderBy("received_at", "obs_id").collect()
+    rows = spark.read.parquet(src).orderBy(F.xxhash64("obs_id", "received_at", "demand")).collect()
     size = (len(rows) + parts - 1) // parts
     chunks = [rows[i:i + size] for i in range(0, len(rows), size)]
     folder = str(dst)
@@ -48,8 +48,8 @@ def test_restart_gives_same_tables(spark, data_root, tmp_path, job):
             assert left == right
     else:
         log_all = feed.latest_revisions(stream, whole)
-        a = feed.read_changelog(spark, log, ["obs_id"], feed.LATEST_SCHEMA).drop()
-        b = feed.read_changelog(spark, log_all, ["obs_id"], feed.LATEST_SCHEMA)
+        a = feed.read_changelog(spark, log, ["obs_id"])
+        b = feed.read_changelog(spark, log_all, ["obs_id"])
         cols = ["obs_id", "geohash", "day", "timestamp", "demand", "received_at", "revisions"]
         assert sorted(map(tuple, a.select(*cols).collect()), key=str) == \
             sorted(map(tuple, b.select(*cols).collect()), key=str)
