@@ -112,7 +112,8 @@ def remove_repeated_passages(docs: DataFrame, size: int = 20, id_col: str = "doc
     buckets = bucket_count(own)
     thin = own.select("uid", "rank", "text")
     anchors = answers(thin.mapInArrow(_anchors(size, buckets), SENT)).select("uid", F.concat("first", "later").alias("places"))
-    around = thin.join(anchors, "uid").mapInArrow(_windows(size, buckets), SENT)
+    # Both joins take the same columns, so the texts are shuffled once.
+    around = own.join(anchors, "uid").mapInArrow(_windows(size, buckets), SENT)
     repeats = answers(around).filter(F.size("later") > 0).select("uid", F.col("later").alias("places"))
     marked = own.join(repeats, "uid", "left").withColumn("places", F.coalesce("places", F.array().cast("array<int>")))
     kind = own.schema["doc_id"].dataType.simpleString()

@@ -168,8 +168,9 @@ def remove_repeated_substrings(docs: DataFrame, size: int = 400, id_col: str = "
     whole = answers(thin.mapInArrow(_whole(size, buckets), SENT))
     edges = answers(thin.mapInArrow(_edges(size, buckets), SENT)).select("uid", F.concat("first", "later").alias("edges"))
     no = F.array().cast("array<int>")
-    near = thin.join(whole.select("uid", "later").join(edges, "uid", "full"), "uid", "left").select(
-        "uid", "text", F.coalesce("later", no).alias("later"), F.coalesce("edges", no).alias("edges"))
+    # Both joins take the same columns, so the texts are shuffled once.
+    near = own.join(whole.select("uid", "later").join(edges, "uid", "full"), "uid", "left").select(
+        *own.columns, F.coalesce("later", no).alias("later"), F.coalesce("edges", no).alias("edges"))
     windows = answers(near.mapInArrow(_windows(size, buckets), SENT)).select("uid", F.concat("first", "later").alias("windows"))
     found = whole.select("uid", F.concat("first", "later").alias("families")).join(windows, "uid", "full")
     marked = own.join(found, "uid", "left").withColumn("families", F.coalesce("families", no)).withColumn("windows", F.coalesce("windows", no))
