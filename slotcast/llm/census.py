@@ -17,6 +17,9 @@ SENT = ("bucket int, uid array<long>, rank array<long>, count array<int>, "
 FOUND = "uid long, first array<int>, later array<int>"
 
 BUCKET_BYTES = 24 << 20
+# A text's answers come from up to this many buckets even if the corpus is
+# small, so the number of answer rows follows the corpus and not the buckets.
+LEAST_BUCKETS = 64
 
 
 def with_uid(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -26,9 +29,9 @@ def with_uid(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
 
 def bucket_count(docs: DataFrame, text_col: str = "text") -> int:
     """Buckets for a census over these texts: one for each 24 MB of text, and
-    no fewer than the session's shuffle partitions."""
+    no fewer than LEAST_BUCKETS or the session's shuffle partitions."""
     size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
-    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
+    return max(LEAST_BUCKETS, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BUCKET_BYTES))
 
 
 def _lists(values: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.ListArray:
