@@ -2,8 +2,9 @@
 
 Multiple-global-order filtering: if two sets are similar enough, their first
 tokens (prefixes) share a token under every global order.  All orders here put
-tokens that one set alone holds first, and the others by a hash that differs
-from order to order; so texts of their own have prefixes without partners.
+tokens that one set alone holds first, so texts of their own have prefixes
+without partners.  The first order puts rare tokens before common ones, so a
+passage that many texts share makes few candidates; the others go by a hash.
 Candidates share a prefix token under the first order and pass the others
 before their texts are compared exactly.
 
@@ -22,10 +23,12 @@ from slotcast.llm.components import connected_components
 from slotcast.llm.textbytes import Rolling, Texts, mix, slices, window_starts
 
 # Share of all tokens, by hash, that is checked for other holders.
-CHECKED = 0.25
+CHECKED = 0.35
 # The same limit for tokens, which are the upper half of a hash.
 CHECKED_TOKEN = int(CHECKED * 2**32)
 ORDERS = 3
+# Counters for how common tokens are; tokens that share one count as equally common.
+COUNTERS = 1 << 16
 # Text on either side of the pairs that are compared at once.
 PAIR_BYTES = 1 << 20
 
@@ -90,6 +93,21 @@ def _tokens(width: int, percent: int, buckets: int):
     return run
 
 
+def _rarest(holders: np.ndarray):
+    """Adds p0, the `room` tokens of each set whose counters are lowest."""
+    def run(batches):
+        for batch in batches:
+            lists, room = batch.column("tokens"), batch.column("room").to_numpy()
+            sizes = np.diff(lists.offsets.to_numpy())
+            token, row = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((mix(token.astype(np.uint64)), holders[token % COUNTERS], row))
+            place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            offsets = np.concatenate(([0], np.cumsum(np.minimum(sizes, room)))).astype(np.int32)
+            first = pa.ListArray.from_arrays(pa.array(offsets), pa.array(token[order[place < room[row]]], pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns, first], names=[*batch.schema.names, "p0"])
+    return run
+
+
 def _linked(width: int, percent: int):
     def sets_of_rows(column):
         """Tokens of each row, made once for each distinct text."""
@@ -132,9 +150,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
     room = (prefix - (F.col("n_sent") - F.size("tokens"))).cast("int")
     ordered = [F.transform(F.slice(F.array_sort(F.transform("tokens", lambda t, k=k: F.struct(F.xxhash64(t, F.lit(k)).alias("h"), t.alias("t")))),
-                                   F.lit(1), F.greatest(room, F.lit(0))), lambda x: x["t"]).alias(f"p{k}") for k in range(ORDERS)]
-    heads = written(shared.join(one, "set_id").filter(room > 0).select(
-        "set_id", "n", "n_low", "uid", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
+                                   F.lit(1), F.col("room")), lambda x: x["t"]).alias(f"p{k}") for k in range(1, ORDERS)]
+    held = written(shared.join(one, "set_id").filter(room > 0).select("set_id", "n", "n_low", "uid", room.alias("room"), "tokens"), "shared-tokens")
+    counts = held.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("counter")).count().toPandas()
+    holders = np.zeros(COUNTERS, np.int64)
+    holders[counts["counter"].to_numpy(int)] = counts["count"]
+    ranked = held.mapInArrow(_rarest(holders), "set_id long, n long, n_low long, uid long, room int, tokens array<int>, p0 array<int>")
+    heads = written(ranked.select(
+        "set_id", "n", "n_low", "uid", "p0", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
     texts = written(own.join(heads.select("uid", "set_id"), "uid").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     rows = written(heads.select("set_id", "n", F.explode("p0").alias("token")), "tokens")
 
