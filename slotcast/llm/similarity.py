@@ -8,9 +8,14 @@ passage that many texts share makes few candidates; the others go by a hash.
 Candidates share a prefix token under the first order and pass the others
 before their texts are compared exactly.
 
+Prefixes are found twice: from a share of all tokens for every text, then from
+all tokens for those that share a prefix token.  The second pass knows each
+token that no possible partner holds, and a text with more of these than a
+partner may lack links with nothing.
+
 Links inside one component need not all be made: first each prefix token links
-its sets to one of them; then only sets that share a token but are still in
-different components are compared."""
+its sets to the one with the fewest tokens of its own; then only sets that share
+a token but are still in different components are compared."""
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +65,14 @@ def _set_ids(key, bounds) -> np.ndarray:
     return mix(sums[bounds[1:]] - sums[bounds[:-1]] + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _tokens_in(key, bounds, mark) -> np.ndarray:
+    """Number of different tokens (upper halves) among the marked hashes of each set."""
+    at = np.flatnonzero(mark)
+    doc, token = np.searchsorted(bounds, at, side="right") - 1, key[at] >> np.uint64(32)
+    new = np.concatenate(([True], (doc[1:] != doc[:-1]) | (token[1:] != token[:-1]))) if len(at) else np.zeros(0, bool)
+    return np.bincount(doc[new], minlength=len(bounds) - 1)
+
+
 def _checked(key, bounds, percent) -> np.ndarray:
     """Marks the tokens that take part: all below the hash limit, and at least a prefix."""
     place = np.arange(len(key)) - np.repeat(bounds[:-1], np.diff(bounds))
@@ -70,8 +83,8 @@ def _sizes(width: int, percent: int):
     def run(batches):
         for table in slices(batches):
             key, bounds = shingle_sets(table.column("text"), width)
-            sent = np.diff(np.concatenate(([0], np.cumsum(_checked(key, bounds, percent))))[bounds])
-            low = np.diff(np.concatenate(([0], np.cumsum(key < np.uint64(CHECKED_TOKEN << 32))))[bounds])
+            sent = _tokens_in(key, bounds, _checked(key, bounds, percent))
+            low = _tokens_in(key, bounds, key < np.uint64(CHECKED_TOKEN << 32))
             ids = _set_ids(key, bounds)
             yield from table.drop_columns(["text"]).append_column("n_shingles", pa.array(np.diff(bounds), pa.int64())).append_column(
                 "n_sent", pa.array(sent, pa.int64())).append_column(
@@ -79,14 +92,15 @@ def _sizes(width: int, percent: int):
     return run
 
 
-def _tokens(width: int, percent: int, buckets: int):
+def _tokens(width: int, percent: int, buckets: int, every: bool = False):
+    """Tokens for the census: the checked ones of each set, or `every` one."""
     def run(batches):
         for table in slices(batches):
             key, bounds = shingle_sets(table.column("text"), width)
             ids = _set_ids(key, bounds)
             lone = np.zeros(len(ids), bool)
             lone[np.unique(ids, return_index=True)[1]] = True
-            use = np.flatnonzero(_checked(key, bounds, percent) & np.repeat(lone, np.diff(bounds)))
+            use = np.flatnonzero((every | _checked(key, bounds, percent)) & np.repeat(lone, np.diff(bounds)))
             doc = np.searchsorted(bounds, use, side="right") - 1
             token = (key[use] >> np.uint64(32)).astype(np.uint32).view(np.int32)
             yield from send(doc, token, key[use], ids, ids, buckets)
@@ -143,23 +157,39 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     own = with_uid(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
     kind = own.schema["doc_id"].dataType.simpleString()
     sets = written(own.mapInArrow(_sizes(width, percent), f"doc_id {kind}, uid long, n_shingles long, n_sent long, n_low long, set_id long"), "sets")
-    shared = answers(own.select("text").mapInArrow(_tokens(width, percent, bucket_count(own)), SENT)).select(
-        F.col("uid").alias("set_id"), F.array_distinct(F.concat("first", "later")).alias("tokens"))
     one = sets.filter("n_shingles > 0").groupBy("set_id").agg(F.first("n_shingles").alias("n"), F.first("n_sent").alias("n_sent"), F.first("n_low").alias("n_low"),
                                                                 F.min("uid").alias("uid"))
-    prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
-    room = (prefix - (F.col("n_sent") - F.size("tokens"))).cast("int")
+
+    def first_tokens(shared, name):
+        """Adds p0: the rarest tokens, `room` of them, of sets that may have partners."""
+        held = written(shared.filter("room > 0"), name)
+        counts = held.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("counter")).count().toPandas()
+        holders = np.zeros(COUNTERS, np.int64)
+        holders[counts["counter"].to_numpy(int)] = counts["count"]
+        return held.mapInArrow(_rarest(holders), "set_id long, n long, n_low long, uid long, room int, lone long, tokens array<int>, p0 array<int>")
+
+    def with_room(found, known):
+        """Room in the prefix of each set beside the tokens that it alone holds."""
+        lone = known - F.size("tokens")
+        prefix = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1
+        return found.join(one, "set_id").select("set_id", "n", "n_low", "uid", (prefix - lone).cast("int").alias("room"), lone.cast("long").alias("lone"), "tokens")
+
+    def census(texts, every):
+        return answers(texts.select("text").mapInArrow(_tokens(width, percent, bucket_count(texts), every), SENT)).select(
+            F.col("uid").alias("set_id"), F.concat("first", "later").alias("tokens"))
+
+    some = census(own, False).withColumn("tokens", F.array_distinct("tokens"))
+    some = written(first_tokens(with_room(some, F.col("n_sent")), "some-tokens").select("set_id", "uid", F.explode("p0").alias("token")), "some-prefixes")
+    met = some.join(some.groupBy("token").count().filter("count > 1"), "token", "left_semi").select("set_id", "uid").distinct()
+    texts = written(own.join(met, "uid").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
     ordered = [F.transform(F.slice(F.array_sort(F.transform("tokens", lambda t, k=k: F.struct(F.xxhash64(t, F.lit(k)).alias("h"), t.alias("t")))),
                                    F.lit(1), F.col("room")), lambda x: x["t"]).alias(f"p{k}") for k in range(1, ORDERS)]
-    held = written(shared.join(one, "set_id").filter(room > 0).select("set_id", "n", "n_low", "uid", room.alias("room"), "tokens"), "shared-tokens")
-    counts = held.select(F.explode("tokens").alias("token")).groupBy(F.pmod("token", F.lit(COUNTERS)).alias("counter")).count().toPandas()
-    holders = np.zeros(COUNTERS, np.int64)
-    holders[counts["counter"].to_numpy(int)] = counts["count"]
-    ranked = held.mapInArrow(_rarest(holders), "set_id long, n long, n_low long, uid long, room int, tokens array<int>, p0 array<int>")
-    heads = written(ranked.select(
-        "set_id", "n", "n_low", "uid", "p0", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
-    texts = written(own.join(heads.select("uid", "set_id"), "uid").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
-    rows = written(heads.select("set_id", "n", F.explode("p0").alias("token")), "tokens")
+    heads = written(first_tokens(with_room(census(texts, True), F.col("n")), "all-tokens").select(
+        "set_id", "n", "n_low", "lone", "p0", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
+    places = heads.select("set_id", "n", "lone", F.posexplode("p0").alias("place", "token"))
+    rows = written(places.groupBy("set_id", "n", "lone", "token").agg((F.min("place") + F.col("lone")).alias("place")), "tokens")
+    # Least number of shared tokens of two linked sets of these sizes.
+    least_shared = lambda x, y: F.ceil((x + y) * percent / (100 + percent) - 1e-9)
 
     def verified(pairs, name):
         """Links among candidate pairs a < b."""
@@ -168,7 +198,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
         for k in range(1, ORDERS):
             pairs = pairs.filter(F.arrays_overlap(f"p{k}_a", f"p{k}_b"))
         # Linked sets share so much that either lacks few tokens of the other, among the checked ones too.
-        least = F.ceil((F.col("n_a") + F.col("n_b")) * percent / (100 + percent) - 1e-9)
+        least = least_shared(F.col("n_a"), F.col("n_b"))
         pairs = pairs.filter(F.size(F.array_intersect("low_a", "low_b")) >= least + F.greatest(F.col("n_low_a") - F.col("n_a"), F.col("n_low_b") - F.col("n_b")))
         text = lambda s: texts.select(F.col("set_id").alias(s), F.col("text").alias(f"text_{s}"))
         pairs = pairs.select("a", "b").join(text("a"), "a").join(text("b"), "b")
@@ -176,20 +206,22 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
 
     near = lambda x, y: (100 * F.least(x, y) >= percent * F.greatest(x, y))
     order = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    hub = rows.groupBy("token").agg(F.min(F.struct("set_id", "n")).alias("hub"), F.count("*").alias("held")).filter("held > 1")
+    hub = rows.groupBy("token").agg(F.min(F.struct("lone", "set_id", "n")).alias("hub"), F.count("*").alias("held")).filter("held > 1")
     stars = written(rows.join(hub, "token").filter((F.col("set_id") != F.col("hub.set_id")) & near(F.col("n"), F.col("hub.n"))).select(
         *order(F.col("set_id"), F.col("hub.set_id"))).distinct(), "stars")
     links = verified(stars, "star-links")
     # Sets that share a token across components: all but the token's largest component against the rest.
     found = connected_components(links)
-    placed = rows.join(found, rows.set_id == found.node, "left").select("token", "set_id", "n", F.coalesce("component", "set_id").alias("part"))
+    placed = rows.join(found, rows.set_id == found.node, "left").select("token", "set_id", "n", "place", F.coalesce("component", "set_id").alias("part"))
     placed = written(placed, "placed")
     main = placed.groupBy("token", "part").count().groupBy("token").agg(F.max_by("part", "count").alias("main"), F.count("*").alias("parts")).filter("parts > 1")
     split = placed.join(main.select("token", "main"), "token")
     x, y = split.filter("part <> main").alias("x"), split.alias("y")
-    across = x.join(y, F.col("x.token") == F.col("y.token")).filter((F.col("x.part") != F.col("y.part")) & near(F.col("x.n"), F.col("y.n"))).select(
+    # What stands before the first token that two sets share is missing in the other set.
+    early = [F.col(f"{s}.place") <= F.col(f"{s}.n") - least_shared(F.col("x.n"), F.col("y.n")) for s in "xy"]
+    across = x.join(y, F.col("x.token") == F.col("y.token")).filter((F.col("x.part") != F.col("y.part")) & early[0] & early[1]).select(
         *order(F.col("x.set_id"), F.col("y.set_id"))).distinct()
-    more = verified(across.join(stars, ["a", "b"], "left_anti"), "cross-links")
+    more = verified(written(across.join(stars, ["a", "b"], "left_anti"), "cross-pairs"), "cross-links")
     parts = connected_components(links.unionByName(more))
     sets = sets.join(parts, sets.set_id == parts.node, "left").withColumn(
         "part", F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).otherwise(F.col("uid")))
