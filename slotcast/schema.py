@@ -59,6 +59,14 @@ SCORES_SCHEMA = T.StructType([
     T.StructField("score_symmetric", T.DoubleType()),
 ])
 
+# Cell and slot of the scored validation rows.
+HOLDOUT_ROWS_SCHEMA = T.StructType([
+    T.StructField("Index", T.LongType()),
+    T.StructField("geohash", T.StringType()),
+    T.StructField("day", T.IntegerType()),
+    T.StructField("timestamp", T.StringType()),
+])
+
 # Stacked raw observations, as returned by the observation scan.
 STACKED_COLUMNS = ["is_train"] + [f.name for f in TRAIN_SCHEMA.fields]
 

@@ -17,9 +17,9 @@ def _read(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> Dat
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     if fmt == "csv":
-        # Read every column as text, then cast the typed ones; no inference.
-        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
-        raw = (spark.read.schema(text).option("header", True)
+        # Every column is text, found by its name in the header; typed ones are cast, never inferred.
+        raw = (spark.read.option("header", True).option("inferSchema", False)
+               .option("multiLine", True)  # line breaks inside quotes
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .option("escape", '"')  # quotes inside fields are doubled
                .csv(path))

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["demand_train", "demand_test", "demand_feed", "holdout_scores"]
+TABLES = ["demand_train", "demand_test", "demand_feed", "feed_conditions", "holdout_scores", "holdout_rows"]
 
 
 def data_root() -> str:

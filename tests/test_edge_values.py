@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from slotcast.functions.geohash import decode_columns
 from slotcast.functions.text import na_to_null
 from slotcast.functions.timeofday import time_of_day_columns
+from slotcast.schema import TRAIN_SCHEMA
+from slotcast.sources.observations import _read
+from slotcast.sources.sinks import write_table
 
 GEOHASH = [
     ("ezs42", 42.60498046875, -5.60302734375),
@@ -114,3 +117,15 @@ def test_time_features_need_no_join(spark, data_root):
     for job in (cleaning.run_time_of_day_features, explore.run_slot_profile):
         plan = job(spark, f"{data_root}/sf0.001")._jdf.queryExecution().executedPlan().toString()
         assert "Join" not in plan
+
+
+def test_csv_keeps_awkward_text_and_follows_the_header(spark, tmp_path):
+    # Made-up text with everything that CSV treats specially.
+    texts = [' a "b", c\t', "back\\slash", "two\nlines", "é, ü", '"', None, "\\\"", "x\r\ny"]
+    columns = [f.name for f in TRAIN_SCHEMA.fields]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "Index long, RoadType string")
+    rows = rows.select(*[c if c in rows.columns else F.lit(None).cast("string").alias(c) for c in reversed(columns)])
+    write_table(rows, str(tmp_path / "out"), "csv")
+    back = _read(spark, str(tmp_path / "out"), TRAIN_SCHEMA, "csv")
+    assert back.columns == columns
+    assert {r.Index: r.RoadType for r in back.collect()} == dict(enumerate(texts))
