@@ -31,6 +31,8 @@ from slotcast.schema import (FORECAST_FEATURES, FREQUENCY_KEYS, LABEL_COLUMNS, O
 from slotcast.sources.observations import load_stacked
 from slotcast.sources.sinks import feature_manifest, write_table
 
+# Features that cleaning may leave NULL: undecodable cells and lane counts beyond an integer.
+GAP_COLUMNS = ["geo_lat", "geo_lon", "NumberofLanes", "has_many_lanes", "lane_vehicle_interaction", "peak_lane_interaction"]
 STAT_KEYS = list(dict.fromkeys(FREQUENCY_KEYS + TARGET_KEYS + LABEL_COLUMNS))
 
 
@@ -58,12 +60,12 @@ class FittedLookups:
         self.m = m
 
 
-def _attach_frequency(clean, lk: FittedLookups) -> DataFrame:
+def attach_frequency(clean, lk: FittedLookups) -> DataFrame:
     out = attach_long_lookup(clean, lk.frequency, FREQUENCY_KEYS, {"freq": "{k}_freq"})
     return out.fillna(0.0, subset=[f"{k}_freq" for k in FREQUENCY_KEYS])
 
 
-def _attach_full_encoding(rows, lk: FittedLookups, keys, suffix) -> DataFrame:
+def attach_full_encoding(rows, lk: FittedLookups, keys, suffix) -> DataFrame:
     full = lk.target.filter(F.col("column") != "__prior__")
     out = attach_long_lookup(rows, full, keys, {"encoding": "{k}" + suffix})
     out = out.crossJoin(F.broadcast(lk.g))
@@ -75,10 +77,10 @@ def _attach_full_encoding(rows, lk: FittedLookups, keys, suffix) -> DataFrame:
 def forecast_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
     """is_train, Index, demand and the 56 forecast features, in order."""
     lk = lk or FittedLookups(clean)
-    out = _attach_frequency(clean, lk)
+    out = attach_frequency(clean, lk)
     train = attach_long_lookup(out.filter("is_train"), lk.expanding, TARGET_KEYS,
                                {"encoding": "{k}_target_mean"}, extra_on=["day"])
-    test = _attach_full_encoding(out.filter(~F.col("is_train")), lk, TARGET_KEYS, "_target_mean")
+    test = attach_full_encoding(out.filter(~F.col("is_train")), lk, TARGET_KEYS, "_target_mean")
     out = train.unionByName(test)
     hist = history_lookup(clean)
     out = history_profiles(out, lookup=hist, fills=history_fill_values(clean, hist))
@@ -90,7 +92,7 @@ def forecast_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFr
 def oof_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
     """is_train, Index, demand, demand_log1p and the 45 out-of-fold features."""
     lk = lk or FittedLookups(clean)
-    out = _attach_frequency(clean, lk)
+    out = attach_frequency(clean, lk)
     train, test = out.filter("is_train"), out.filter(~F.col("is_train"))
     day_folds = day_fold_assign(clean.filter("is_train")).persist()
     if day_folds.count() > 0:
@@ -110,7 +112,7 @@ def oof_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
         c = f"{k}_target_mean_oof"
         train = train.withColumn(c, F.coalesce(F.col(c), F.col("__g")))
     train = train.drop("__g", "fold")
-    test = _attach_full_encoding(test, lk, OOF_KEYS, "_target_mean_oof")
+    test = attach_full_encoding(test, lk, OOF_KEYS, "_target_mean_oof")
     out = label_encode(train.unionByName(test), LABEL_COLUMNS, lk.vocabulary)
     matrix = checkpointed(out.select("is_train", "Index", "demand", *OOF_FEATURES), "oof-matrix")
     filled = final_median_fill(matrix, OOF_FEATURES)
@@ -190,8 +192,7 @@ def fit_feature_lookups(spark: SparkSession, data_dir: str, out_dir: str | None
         "history_profiles": hist,
         "history_fill": history_fill_values(clean, hist),
         "label_vocabulary": lk.vocabulary,
-        "final_medians": clean.filter("is_train").agg(F.median("geo_lat").alias("geo_lat"),
-                                                      F.median("geo_lon").alias("geo_lon")),
+        "final_medians": clean.filter("is_train").agg(*[F.median(c).alias(c) for c in GAP_COLUMNS]),
     }
     index = []
     for name, df in tables.items():

@@ -59,6 +59,11 @@ SCORES_SCHEMA = T.StructType([
     T.StructField("score_symmetric", T.DoubleType()),
 ])
 
+# Road and weather at each live observation.
+CONDITIONS_SCHEMA = T.StructType([T.StructField("obs_id", T.LongType())] + [
+    T.StructField(c, T.StringType())
+    for c in ("RoadType", "NumberofLanes", "LargeVehicles", "Landmarks", "Temperature", "Weather")])
+
 # Cell and slot of the scored validation rows.
 HOLDOUT_ROWS_SCHEMA = T.StructType([
     T.StructField("Index", T.LongType()),
