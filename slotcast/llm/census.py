@@ -61,6 +61,10 @@ def send(doc, at, key, uids, ranks, buckets: int, value=None):
     """Rows for `answers`.  doc: for each item the number of its text in the
     slice, in order of rank; at: its place there; key: its hash.  With `value`,
     a hash counts as repeated only if it has two different values."""
+    heads = np.unique(uids, return_index=True)[1]
+    if len(heads) < len(uids):
+        own = np.isin(doc, heads)
+        doc, at, key, value = doc[own], at[own], key[own], None if value is None else value[own]
     order = np.argsort(key, kind="stable")
     same = np.concatenate(([False], key[order][1:] == key[order][:-1])) if len(key) else np.zeros(0, bool)
     if value is not None:  # one entry for each hash and value

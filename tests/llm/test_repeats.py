@@ -73,6 +73,14 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
         assert r.first == (r.doc_id == min(own, key=lambda x: (x is None, x)))
 
 
+def test_a_row_repeated_often_is_one_document(spark):
+    text = max((r[1] for r in rows()[10:25]), key=len)
+    docs = spark.createDataFrame([(1, text)] * 5 + [(2, "another text")], "doc_id long, text string").coalesce(1)
+    assert len(text.encode()) >= 400 and len(text.split()) >= 20
+    for found in (remove_repeated_substrings(docs, 400), remove_repeated_passages(docs, 20)):
+        assert [r.n_removed for r in found.collect()] == [0] * 6
+
+
 def test_components_of_chains_and_cycles(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(1, 2), (2, 3), (3, 1), (5, 5)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
