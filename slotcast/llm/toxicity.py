@@ -2,7 +2,8 @@
 
 The kernel compares two words by the three-letter subsequences they share,
 each weighted down by the letters skipped inside it, so insults with inserted,
-dropped or changed characters stay close to the plain form.  Landmark words
+dropped or changed characters stay close to the plain form.  Letters that stand
+alone in a row (`i d i o t`) are read as one word.  Landmark words
 give the Nystroem features of the kernel.  As the kernel is a sum over
 subsequences, the trained machine folds into one weight for each (hashed)
 subsequence, and whole corpora are scored by table look-ups.
@@ -25,6 +26,17 @@ FEATURES = 1 << 14
 CLEAN_WEIGHT = 4.0
 
 
+def _word_stream(column) -> tuple[np.ndarray, np.ndarray]:
+    """Letters and spaces of the texts, with letters that stand alone in a row joined to one word."""
+    codes, starts = letter_stream(column, drop_marks=True)
+    gap = np.concatenate(([True], codes == 32, [True]))
+    alone = ~gap[1:-1] & gap[:-2] & gap[2:]
+    inner = np.zeros(len(codes), bool)
+    inner[1:-1] = (codes[1:-1] == 32) & alone[:-2] & alone[2:]
+    inner[starts[1:] - 1] = False  # the space that ends a text
+    return codes[~inner], np.concatenate(([0], np.cumsum(~inner)))[starts]
+
+
 def _subsequences(codes: np.ndarray):
     """For each way to step: feature number, weight, and whether the letters lie in one word."""
     word = np.cumsum(codes == 32)
@@ -75,7 +87,7 @@ class ToxicityModel:
     def worst(self, column) -> np.ndarray:
         """Mean decision value of the two worst different places of each text;
         a text without words has that of an empty word."""
-        codes, starts = letter_stream(column, drop_marks=True)
+        codes, starts = _word_stream(column)
         codes = np.concatenate((np.array([32], np.uint32), codes))  # each word follows a space
         total, norm = np.zeros(len(codes), np.float32), np.zeros(len(codes), np.float32)
         for h, weight, inside in _subsequences(codes):
@@ -123,7 +135,7 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 4000, words: int =
 
     def vocabulary(batches):
         for table in slices(batches):
-            codes, starts = letter_stream(table.column("text"), drop_marks=True)
+            codes, starts = _word_stream(table.column("text"))
             text, ys, out = codes.tobytes().decode("utf-32-le", "surrogatepass"), table.column("y").to_pylist(), {}
             for i, y in enumerate(ys):
                 for w in set(text[starts[i]:starts[i + 1]].split()):

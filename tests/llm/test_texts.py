@@ -40,6 +40,9 @@ def test_toxicity_finds_changed_insults(spark):
     rows_ = [(0, t) for t in new + [None, ""]] + [(1, f"{t} {w} {t}") for t in new[:5] for w in ("kwyjibo", "KWY*JIBO!", "kwyyjibo", "zogfflub")]
     out = toxicity.score_toxicity(spark.createDataFrame(rows_, "y long, text string"), model).collect()
     assert sum(r.predicted == r.y for r in out) >= 0.95 * len(out)
+    spaced = [(1, f"{t} {w} {t}") for t in new for w in ("k w y j i b o", "Z O G - F L U B!")] + [(0, f"{t} a b d {t}") for t in new]
+    out = toxicity.score_toxicity(spark.createDataFrame(spaced, "y long, text string"), model).collect()
+    assert sum(r.predicted == r.y for r in out) >= 0.95 * len(out)
     one_label = toxicity.fit_toxicity_model(spark.createDataFrame(data[:9], "doc_id long, text string, toxic int"))
     assert toxicity.score_toxicity(spark.createDataFrame(rows_, "y long, text string"), one_label).filter("predicted = 1").count() == 0
 
