@@ -4,8 +4,9 @@ Each text gets a vector of transformed statistics.  For each language and
 source, the minimum-covariance-determinant estimate (centre and covariance of
 the most concentrated 75% of rows) is found by repeated concentration steps,
 each a grouped aggregate over all rows.  A text whose Mahalanobis distance from
-its group's centre is too large is rejected.  Groups with few rows borrow the
-estimate of their language, or else that of the whole corpus."""
+its group's centre is too large is rejected.  A group's estimate is blended with
+that of its language, and this with that of the whole corpus; the weight of the
+narrower one grows smoothly with its rows."""
 
 import numpy as np
 import pandas as pd
@@ -136,13 +137,38 @@ def covariance_estimates(rows: DataFrame, steps: int = STEPS) -> DataFrame:
     return found.join(scale, "pool")
 
 
-def apply_quality_rules(docs: DataFrame, cutoff: float = 36.0, least_rows: int = 500, text_col: str = "text",
+def _blend(half_rows: int):
+    """Centre and inverse covariance for each list of pools, from the widest to the narrowest."""
+    size = len(VECTOR)
+
+    def run(frames):
+        for f in frames:
+            centres, inverses = [], []
+            for row in f.to_dict("records"):
+                centre = spread = None
+                for level in range(3):
+                    if row[f"centre{level}"] is None:
+                        continue
+                    own = np.array(row[f"centre{level}"], float)
+                    # In units of the median distance, estimates of any number of rows compare.
+                    wide = np.linalg.inv(np.array(row[f"inverse{level}"], float).reshape(size, size)) * max(row[f"scale{level}"], 0.5)
+                    weight = 1.0 if centre is None else row[f"n{level}"] / (row[f"n{level}"] + half_rows)
+                    centre = own if centre is None else weight * own + (1 - weight) * centre
+                    spread = wide if spread is None else weight * wide + (1 - weight) * spread
+                centres.append(None if centre is None else centre.tolist())
+                inverses.append(None if centre is None else np.linalg.inv(spread).ravel().tolist())
+            yield pd.DataFrame({"pools": f["pools"], "centre": centres, "inverse": inverses})
+    return run
+
+
+def apply_quality_rules(docs: DataFrame, cutoff: float = 36.0, half_rows: int = 100, text_col: str = "text",
                         lang_col: str = "lang", source_col: str = "source") -> DataFrame:
     """docs without its text, plus the statistics, base_failed, distance and kept.
 
     base_failed: under 20 words, or over 30% of the words in repeated windows.
     distance: squared distance from the centre of the row's group, as a
-    multiple of the group's median; a text is kept up to `cutoff`.  A NULL
+    multiple of the group's median; a text is kept up to `cutoff`.  An estimate
+    from `half_rows` rows weighs as much as the wider one it is blended with.  A NULL
     language or source is a group like any other.  Without rows that pass the
     base rules nothing is estimated, and nothing is kept."""
     spark = docs.sparkSession
@@ -156,12 +182,12 @@ def apply_quality_rules(docs: DataFrame, cutoff: float = 36.0, least_rows: int =
     stats.write.parquet(folder)
     stats = spark.read.parquet(folder)
     rows = stats.filter("not base_failed").select(F.explode("pools").alias("pool"), *VECTOR)
-    sizes = rows.groupBy("pool").agg(F.count("*").alias("n")).filter((F.col("n") >= least_rows) | (F.col("pool") == "all"))
-    found = covariance_estimates(rows.join(sizes.select("pool"), "pool"))
+    found = covariance_estimates(rows)
+    groups = stats.select("pools").distinct()
     for level in (0, 1, 2):
-        own = found.select(F.col("pool").alias(f"pool{level}"), F.struct("centre", "inverse", "scale").alias(f"fit{level}"))
-        stats = stats.join(own, F.col("pools")[level] == F.col(f"pool{level}"), "left")
-    stats = stats.withColumn("fit", F.coalesce("fit2", "fit1", "fit0")).select("*", "fit.centre", "fit.inverse", "fit.scale")
-    stats = stats.withColumn("distance", _distance() / F.greatest("scale", F.lit(0.5)))
+        own = found.select(F.col("pool").alias(f"pool{level}"), *[F.col(c).alias(f"{c}{level}") for c in ("n", "centre", "inverse", "scale")])
+        groups = groups.join(own, F.col("pools")[level] == F.col(f"pool{level}"), "left")
+    fits = groups.mapInPandas(_blend(half_rows), "pools array<string>, centre array<double>, inverse array<double>")
+    stats = stats.join(fits, "pools", "left").withColumn("distance", _distance())
     return stats.select(*[F.col(f"keep_{c}").alias(c) for c in rest], *BASE, "base_failed", "distance",
                         F.coalesce(~F.col("base_failed") & (F.col("distance") <= cutoff), F.lit(False)).alias("kept"))

@@ -51,8 +51,7 @@ def test_quality_statistics_and_outliers(spark):
     plain = [(i, t, "en", "web") for i, t in enumerate(_sentences("abdeilmnorst", 80, 8)) for t in [t + " " + t[::-1]]]
     odd = [(100, " ".join(w + "$$$" for w in plain[0][1].split()), "en", "web"), (101, None, None, None), (102, "a b c d e f g h " * 5, "en", "web"),
            (103, "same line\nsame line\n\n<x>", "en", "web")]
-    out = {r.doc_id: r for r in quality.apply_quality_rules(spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, source string"),
-                                                           least_rows=30).collect()}
+    out = {r.doc_id: r for r in quality.apply_quality_rules(spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, source string")).collect()}
     assert sum(out[i].kept for i in range(80)) >= 78
     assert not out[100].kept and not out[100].base_failed and out[100].n_symbols == 72
     assert out[101].n_words == 0 and out[101].base_failed
@@ -60,6 +59,13 @@ def test_quality_statistics_and_outliers(spark):
     assert (out[103].n_words, out[103].word_chars, out[103].n_symbols, out[103].n_dup_lines) == (5, 19, 2, 1)
 
 
+def test_quality_of_a_small_source_with_its_own_style(spark):
+    texts = _sentences("abdeilmnorst", 500, 11)
+    data = [(i, f"{t} {t[::-1]}" if i < 400 else f"{t} {t[::-1]}".replace(" ", ", ", 14), "en", "web" if i < 400 else "lists") for i, t in enumerate(texts)]
+    out = quality.apply_quality_rules(spark.createDataFrame(data, "doc_id long, text string, lang string, source string"))
+    assert out.filter("kept").count() >= 490
+
+
 @pytest.mark.parametrize("kind", ["merges", "scores"])
 def test_pieces_equal_the_library(spark, kind):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
