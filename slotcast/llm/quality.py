@@ -18,9 +18,9 @@ from slotcast.config import new_run_dir
 from slotcast.llm.textbytes import Rolling, Texts, mix, slices, window_starts
 
 BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-VECTOR = ("v_length", "v_symbols", "v_capitals", "v_marks", "v_repeats")
+VECTOR = ("v_length", "v_symbols", "v_capitals", "v_marks", "v_repeats", "v_echoes")
 # Least standard deviation of each component: keeps shares that are nearly constant from rejecting on traces.
-FLOOR = (0.06, 0.05, 0.06, 0.05, 0.12)
+FLOOR = (0.06, 0.05, 0.06, 0.05, 0.12, 0.06)
 SYMBOLS = b"#*$%&|<>"
 STEPS = 4
 CORE_SHARE = 0.75
@@ -49,9 +49,13 @@ def text_statistics(column, window: int = 8) -> dict[str, np.ndarray]:
     again = np.ones(len(line), bool)
     again[first] = False
     # Windows that a text holds at least twice.
-    stream = Rolling(texts.stretch_hashes(starts, ends))
+    word = texts.stretch_hashes(starts, ends)
+    stream = Rolling(word)
     at = window_starts(words, window)
     owner = np.repeat(np.arange(len(texts)), np.diff(words))
+    # Words equal to the word before.
+    echo = np.zeros(len(word), bool)
+    echo[1:] = (word[1:] == word[:-1]) & (owner[1:] == owner[:-1])
     key = stream.hash(at, at + window) + mix(owner[at].astype(np.uint64))
     order = np.argsort(key, kind="stable")
     same = key[order][1:] == key[order][:-1]
@@ -66,6 +70,7 @@ def text_statistics(column, window: int = 8) -> dict[str, np.ndarray]:
         "n_dup_lines": np.bincount(line_doc[again], minlength=len(texts)),
         "n_repeat_words": np.diff(np.concatenate(([0], np.cumsum(covered)))[words]),
         "n_capitals": count(bytes(range(65, 91))), "n_marks": count(b"!\"'()+,-./:;=?@[\\]^_`{}~"),
+        "n_echoes": np.diff(np.concatenate(([0], np.cumsum(echo)))[words]),
     }
 
 
@@ -73,7 +78,7 @@ def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """docs without its text, plus the statistics of each text (zeros for NULL)."""
     rest = [c for c in docs.columns if c != text_col]
     own = docs.select(*[F.col(c).alias(f"c{i}") for i, c in enumerate(rest)], F.col(text_col).alias("text"))
-    names = (*BASE, "n_capitals", "n_marks")
+    names = (*BASE, "n_capitals", "n_marks", "n_echoes")
 
     def run(batches):
         for table in slices(batches):
@@ -92,7 +97,8 @@ def _vector() -> list:
     chars = F.col("word_chars") + 40.0  # short texts lean towards the middle
     share = lambda name: F.sqrt(F.col(name) / chars)
     return [F.log((F.col("word_chars") + 40.0) / (F.col("n_words") + 8.0)), share("n_symbols"), share("n_capitals"), share("n_marks"),
-            F.sqrt((F.col("n_repeat_words") + F.col("n_dup_lines")) / (F.col("n_words") + 20.0))]
+            F.sqrt((F.col("n_repeat_words") + F.col("n_dup_lines")) / (F.col("n_words") + 20.0)),
+            F.sqrt(F.col("n_echoes") / (F.col("n_words") + 20.0))]
 
 
 def _inverse(frames):

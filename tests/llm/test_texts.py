@@ -50,10 +50,11 @@ def test_toxicity_finds_changed_insults(spark):
 def test_quality_statistics_and_outliers(spark):
     plain = [(i, t, "en", "web") for i, t in enumerate(_sentences("abdeilmnorst", 80, 8)) for t in [t + " " + t[::-1]]]
     odd = [(100, " ".join(w + "$$$" for w in plain[0][1].split()), "en", "web"), (101, None, None, None), (102, "a b c d e f g h " * 5, "en", "web"),
-           (103, "same line\nsame line\n\n<x>", "en", "web")]
+           (103, "same line\nsame line\n\n<x>", "en", "web"), (104, " ".join(w for w in plain[1][1].split() for _ in range(6)), "en", "web")]
     out = {r.doc_id: r for r in quality.apply_quality_rules(spark.createDataFrame(plain + odd, "doc_id long, text string, lang string, source string")).collect()}
     assert sum(out[i].kept for i in range(80)) >= 78
     assert not out[100].kept and not out[100].base_failed and out[100].n_symbols == 72
+    assert not out[104].kept and not out[104].base_failed
     assert out[101].n_words == 0 and out[101].base_failed
     assert out[102].n_repeat_words == 40 and out[102].base_failed
     assert (out[103].n_words, out[103].word_chars, out[103].n_symbols, out[103].n_dup_lines) == (5, 19, 2, 1)
