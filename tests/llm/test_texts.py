@@ -116,6 +116,13 @@ def test_benchmark_items_in_long_texts(spark):
     assert sorted((r.doc_id, r.item_id, r.containment) for r in found.collect()) == [(i, i, 1.0) for i in range(5)]
 
 
+def test_short_benchmark_items(spark):
+    docs = [(1, "He said: Forty-two, of course!"), (2, "forty of two"), (3, "two, of course"), (4, None)]
+    items = [(1, "forty two"), (2, "Of course."), (3, "two"), (4, "?!"), (5, None), (6, "he said forty two of course")]
+    found = benchmarks.find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(1, 1), (1, 2), (1, 3), (1, 6), (2, 3), (3, 2), (3, 3)]
+
+
 def test_shards_are_exact_and_gapless(spark):
     data = spark.range(0, 1003, 1, 7).selectExpr("if(id % 3 = 0, null, id) as id", "'same' as shard0", "id as part")
     out = shards.shuffle_into_shards(data, 24, seed=3, block_rows=10).collect()
