@@ -61,8 +61,10 @@ class Families:
         hi = np.minimum(at - reach, bounds[doc + 1] - size)
         some = hi >= lo
         self.doc, self.lo, self.hi, self.core = doc[some], lo[some], hi[some], (at - reach)[some]
-        # The core is the text that every window of a family of usual length holds.
-        self.usual = (self.core - self.lo < size - reach * 2) & (self.core + 2 * reach < bounds[self.doc + 1])
+        # Families with a boundary, and those of usual length: all their windows
+        # hold the whole text that makes the boundary, so copies have it too.
+        self.bounded = self.core + 2 * reach < bounds[self.doc + 1]
+        self.usual = self.bounded & (self.core - self.lo <= size - 2 * reach - GRAM)
         self.core_size = 2 * reach
         self.size = size
 
@@ -94,7 +96,7 @@ def _edges(size: int, buckets: int):
             table = table.sort_by("uid")
             texts = Texts(table.column("text"))
             f = Families(texts, size)
-            u = f.usual
+            u = f.bounded  # the other copy of a usual family may be a longer one
             core = f.hash(f.core[u], f.core[u] + f.core_size)
             yield from _send(table, texts, f.doc[u], f.lo[u], core, buckets, f.spans()[u])
     return run

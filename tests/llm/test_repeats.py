@@ -1,6 +1,7 @@
 """Repeated bytes and passages, and near duplicates, against brute force."""
 
 import itertools
+import random
 from collections import Counter
 
 import pytest
@@ -29,6 +30,22 @@ def test_substrings_match_brute_force(spark, size):
         assert r.n_spans == len([k for k, _ in itertools.groupby(gone) if k])
 
 
+def test_short_copies_match_brute_force(spark):
+    # Made-up letters; each text but the first holds a stretch of an earlier one.
+    rng, size, texts = random.Random(3), 64, []
+    some = lambda n: "".join(rng.choices("abcdefghijklmnop", k=n))
+    for i in range(6000):
+        source = texts[rng.randrange(i)] if i else some(200)
+        start = rng.randrange(len(source) - 80)
+        texts.append(some(rng.randint(20, 90)) + source[start:start + rng.randint(64, 80)] + some(rng.randint(20, 90)))
+    seen = Counter(t[i:i + size] for t in texts for i in range(len(t) - size + 1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in remove_repeated_substrings(docs, size).collect():
+        t = texts[r.doc_id]
+        gone = {j for i in range(len(t) - size + 1) if seen[t[i:i + size]] > 1 for j in range(i, i + size)}
+        assert bytes(r.kept).decode() == "".join(c for j, c in enumerate(t) if j not in gone)
+
+
 def test_whole_characters_are_removed(spark):
     text = "ä" * 40 + "b" + "é" * 200
     docs = spark.createDataFrame([(1, "x" + text), (2, text + "y")], "doc_id long, text string")
