@@ -19,7 +19,7 @@ a token but are still in different components are compared."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.config import new_run_dir
@@ -141,6 +141,14 @@ def _linked(width: int, percent: int):
     return run
 
 
+def first_by_hash(tokens: str, room: str, order: int) -> Column:
+    """The first `room` tokens under the global order that hashing with the
+    number `order` gives."""
+    # `order` is bound here and not as a default of the lambda, where Spark would pass the place in the array.
+    hashed = F.transform(tokens, lambda t: F.struct(F.xxhash64(t, F.lit(order)).alias("h"), t.alias("t")))
+    return F.transform(F.slice(F.array_sort(hashed), F.lit(1), F.col(room)), lambda x: x["t"])
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, uid (hash of id and text), n_shingles, component_id (least id
     reachable by links) and first (the row to keep of each component).
@@ -182,8 +190,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     some = written(first_tokens(with_room(some, F.col("n_sent")), "some-tokens").select("set_id", "uid", F.explode("p0").alias("token")), "some-prefixes")
     met = some.join(some.groupBy("token").count().filter("count > 1"), "token", "left_semi").select("set_id", "uid").distinct()
     texts = written(own.join(met, "uid").select("set_id", "text").dropDuplicates(["set_id"]), "texts")
-    ordered = [F.transform(F.slice(F.array_sort(F.transform("tokens", lambda t, k=k: F.struct(F.xxhash64(t, F.lit(k)).alias("h"), t.alias("t")))),
-                                   F.lit(1), F.col("room")), lambda x: x["t"]).alias(f"p{k}") for k in range(1, ORDERS)]
+    ordered = [first_by_hash("tokens", "room", k).alias(f"p{k}") for k in range(1, ORDERS)]
     heads = written(first_tokens(with_room(census(texts, True), F.col("n")), "all-tokens").select(
         "set_id", "n", "n_low", "lone", "p0", F.filter("tokens", lambda t: (t >= 0) & (t < CHECKED_TOKEN)).alias("low"), *ordered), "prefixes")
     places = heads.select("set_id", "n", "lone", F.posexplode("p0").alias("place", "token"))

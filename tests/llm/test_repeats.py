@@ -9,7 +9,7 @@ from corpus import SCHEMA, WORD, rows
 
 from slotcast.llm.components import connected_components
 from slotcast.llm.passages import remove_repeated_passages
-from slotcast.llm.similarity import near_duplicates
+from slotcast.llm.similarity import first_by_hash, near_duplicates
 from slotcast.llm.substrings import remove_repeated_substrings
 
 
@@ -90,6 +90,32 @@ def test_near_duplicates_match_brute_force(spark, width, percent):
         assert r.first == (r.doc_id == min(own, key=lambda x: (x is None, x)))
 
 
+def test_near_copies_with_another_first_word_are_linked(spark):
+    # Made-up words; each group is one text whose copies differ in a word near the start.
+    rng = random.Random(11)
+    some = lambda: "".join(rng.choices("abcdefghijklmnop", k=7))
+    texts, group = [], []
+    for g in range(400):
+        base = [some() for _ in range(rng.randint(48, 70))]
+        for place in (None, 0, 1):
+            own = list(base)
+            if place is not None:
+                own[place] = some()
+            group.append(g)
+            texts.append(" ".join(own))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in near_duplicates(docs, 4, 85).collect():
+        assert r.component_id == 3 * group[r.doc_id]
+
+
+def test_hash_orders_are_global_and_different(spark):
+    tokens = spark.createDataFrame([(list(range(0, 60)), 60), (list(range(59, 19, -1)), 60)], "tokens array<int>, room int")
+    one, two = (tokens.select(first_by_hash("tokens", "room", k).alias("p")).collect() for k in (1, 2))
+    for whole, part in (one, two):
+        assert [t for t in whole.p if t >= 20] == part.p
+    assert one[0].p != two[0].p
+
+
 def test_a_row_repeated_often_is_one_document(spark):
     text = max((r[1] for r in rows()[10:25]), key=len)
     docs = spark.createDataFrame([(1, text)] * 5 + [(2, "another text")], "doc_id long, text string").coalesce(1)
