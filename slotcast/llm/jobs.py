@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import benchmarks, language, passages, pieces, quality, shards, similarity, substrings, toxicity
+from slotcast.llm import benchmarks, language, negatives, passages, pieces, quality, shards, similarity, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -74,6 +74,14 @@ def run_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "n_shingles", "component_id")
 
 
+def run_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for each hundredth vector.  Every seventh vector gets the
+    next label, so that labels are not only those of the vectors' clusters."""
+    rows = table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label").cast("long") + 1) % 10).otherwise(F.col("label"))
+    return negatives.mine_hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
+
+
 def piece_model(folder: str | None = None) -> pieces.PieceModel:
     """The model file in `folder`, or else in the folder that TOKENIZER_DIR names."""
     return pieces.load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
