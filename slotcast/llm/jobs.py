@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import benchmarks, language, negatives, passages, pieces, quality, shards, similarity, substrings, toxicity
+from slotcast.llm import alignment, benchmarks, language, negatives, passages, pieces, quality, shards, similarity, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -82,6 +82,16 @@ def run_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
     return negatives.mine_hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
 
 
+def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece model cut each document: groups that spell
+    the same, and how usual the links between overlapping tokens are."""
+    aligned = alignment.align_tokens(table(spark, data_dir, "documents"), alignment.tokenizer_file("byte_bpe_50k.json"),
+                                     alignment.tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    rated = alignment.rate_links(aligned.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "links", digest))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
 def piece_model(folder: str | None = None) -> pieces.PieceModel:
     """The model file in `folder`, or else in the folder that TOKENIZER_DIR names."""
     return pieces.load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
