@@ -6,7 +6,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.llm import alignment, benchmarks, language, negatives, passages, pieces, quality, shards, similarity, substrings, toxicity
+from slotcast.llm import alignment, benchmarks, language, licenses, negatives, passages, pieces, quality, shards, similarity, substrings, toxicity
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,6 +92,15 @@ def run_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
+def run_license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document names: the three most usual ones by their
+    exact names, others and misspelt ones by the notices known to the scan."""
+    base = ("mit license", "apache license", "general public license")
+    scanned = licenses.scan_licenses(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return licenses.license_digest(scanned, base).select(
+        "doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score", "notices")
+
+
 def piece_model(folder: str | None = None) -> pieces.PieceModel:
     """The model file in `folder`, or else in the folder that TOKENIZER_DIR names."""
     return pieces.load_model(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
