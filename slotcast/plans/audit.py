@@ -136,7 +136,16 @@ def _shares(stacked: DataFrame, columns: list[str]) -> DataFrame:
     return counts.crossJoin(F.broadcast(totals)).select(
         "column", "level",
         F.coalesce(F.try_divide(100.0 * F.col("__tr"), F.col("__ntr")), F.lit(0.0)).alias("train_pct"),
-        F.coalesce(F.try_divide(100.0 * F.col("__te"), F.col("__nte")), F.lit(0.0)).alias("test_pct"))
+        F.coalesce(F.try_divide(100.0 * F.col("__te"), F.col("__nte")), F.lit(0.0)).alias("test_pct"),
+        _share_gap().alias("__gap"))
+
+
+def _share_gap() -> F.Column:
+    """The difference of both shares times both row counts: a whole number, so
+    that equal differences are ties."""
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    total = lambda c: F.greatest(F.col(c), F.lit(1)).cast("decimal(19,0)")
+    return F.abs(whole("__tr") * total("__nte") - whole("__te") * total("__ntr"))
 
 
 SHARE_COLUMNS = ["RoadType", "LargeVehicles", "Landmarks", "Weather", "NumberofLanes"]
@@ -162,7 +171,7 @@ DRIFT_COLUMNS = ["hour", "time_index", "RoadType", "Weather", "NumberofLanes",
 def distribution_drift(clean: DataFrame, columns=DRIFT_COLUMNS, top: int = 15) -> DataFrame:
     s = _shares(clean, columns).filter(F.col("level").isNotNull())
     diff = F.abs(F.col("train_pct") - F.col("test_pct"))
-    w = Window.partitionBy("column").orderBy(F.desc("__d"), F.asc("level"))
+    w = Window.partitionBy("column").orderBy(F.desc("__gap"), F.asc("level"))
     ranked = s.withColumn("__d", diff).withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
     return ranked.select("column", "level", F.bround("train_pct", 2).alias("train_pct"),
                          F.bround("test_pct", 2).alias("test_pct"),

@@ -63,7 +63,7 @@ def history_baseline_backtest(train: DataFrame) -> DataFrame:
     error, spread = F.col("demand") - F.col("forecast"), F.col("demand") - F.col("mean")
     sums = rows.join(forecast, ["geohash", "time_index", "day"]).join(means, "day").groupBy("day").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("from_own").alias("own_slot_rows"),
-        F.sum(error * error).alias("sse"), F.avg(F.abs(error)).alias("mae"), F.sum(spread * spread).alias("sst"))
+        F.sum(error * error).alias("sse"), F.avg(F.abs(error)).alias("mae"), F.when(F.min("demand") < F.max("demand"), F.sum(spread * spread)).otherwise(0.0).alias("sst"))
     return sums.select("day", "rows", "own_slot_rows", F.sqrt(F.col("sse") / F.col("rows")).alias("rmse"), "mae",
                        r_squared(F.col("sse"), F.col("sst")).alias("r2"))
 

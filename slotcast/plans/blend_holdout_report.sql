@@ -25,7 +25,7 @@ long AS (
     UNION ALL SELECT 'blend', y, d, w.w_leafwise, w.w_depthwise, w.w_symmetric FROM bl, w
 )
 SELECT model, count(*) AS n, sqrt(avg((y - pred) ^ 2)) AS rmse, avg(abs(y - pred)) AS mae,
-       CASE WHEN sum((y - (SELECT m FROM ybar)) ^ 2) > 0
+       CASE WHEN min(y) < max(y)
             THEN 1 - sum((y - pred) ^ 2) / sum((y - (SELECT m FROM ybar)) ^ 2)
             WHEN sum((y - pred) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2,
        any_value(w_leafwise) AS w_leafwise, any_value(w_depthwise) AS w_depthwise,

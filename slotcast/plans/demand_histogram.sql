@@ -9,11 +9,8 @@ ranges AS (
            (max(x) - min(x)) / CASE WHEN series = 'cell_mean' THEN 50 ELSE 60 END AS w
     FROM series GROUP BY series
 ),
-binned AS (
-    SELECT s.series, CAST(CASE WHEN r.w > 0 THEN least(floor((s.x - r.lo) / r.w) + 1, r.k) ELSE 1 END AS INTEGER) AS bin
-    FROM series s JOIN ranges r USING (series)
-),
-grid AS (SELECT series, CAST(b.range AS INTEGER) AS bin, lo, w FROM ranges, range(1, 61) b WHERE b.range <= k)
-SELECT g.series, g.bin, g.lo + (g.bin - 1) * g.w AS lo_edge, g.lo + g.bin * g.w AS hi_edge,
-       (SELECT count(*) FROM binned b WHERE b.series = g.series AND b.bin = g.bin) AS "count"
-FROM grid g
+grid AS (SELECT series, CAST(b.range AS INTEGER) AS bin, lo, w, k FROM ranges, range(1, 61) b WHERE b.range <= k)
+SELECT g.series, g.bin, g.lo + (g.bin - 1) * g.w AS lo_edge, g.lo + g.bin * g.w AS hi_edge, count(s.x) AS "count"
+FROM grid g LEFT JOIN series s ON s.series = g.series AND CASE WHEN g.w > 0
+    THEN s.x >= g.lo + (g.bin - 1) * g.w AND (s.x < g.lo + g.bin * g.w OR g.bin = g.k) ELSE g.bin = 1 END
+GROUP BY g.series, g.bin, g.lo, g.w

@@ -41,14 +41,17 @@ def histogram(series: DataFrame, bins: dict[str, int] = HIST_BINS) -> DataFrame:
     """series, bin, lo_edge, hi_edge, count; equal-width bins, the last closed,
     empty bins kept.  Series ranges are one row per series (broadcast)."""
     ranges = _ranges(series, bins)
-    b = F.when(F.col("w") > 0, F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.col("k"))
-               ).otherwise(F.lit(1)).cast("int")
+    edge = lambda bin: F.col("lo") + bin * F.col("w")
+    near = F.least(F.floor((F.col("x") - F.col("lo")) / F.col("w")) + 1, F.col("k"))
+    # Division may round a value on an edge into the bin beside its own.
+    b = (F.when(~(F.col("w") > 0), F.lit(1))
+         .when((near < F.col("k")) & (F.col("x") >= edge(near)), near + 1)
+         .when((near > 1) & (F.col("x") < edge(near - 1)), near - 1).otherwise(near).cast("int"))
     counts = (series.join(F.broadcast(ranges), "series").select("series", b.alias("bin"))
               .groupBy("series", "bin").agg(F.count(F.lit(1)).alias("count")))
     grid = ranges.select("series", "lo", "w", F.explode(F.sequence(F.lit(1), F.col("k"))).alias("bin"))
     return (grid.join(counts, ["series", "bin"], "left")
-            .select("series", "bin", (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lo_edge"),
-                    (F.col("lo") + F.col("bin") * F.col("w")).alias("hi_edge"),
+            .select("series", "bin", edge(F.col("bin") - 1).alias("lo_edge"), edge(F.col("bin")).alias("hi_edge"),
                     F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 

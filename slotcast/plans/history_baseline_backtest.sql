@@ -13,5 +13,5 @@ e AS (
     FROM t JOIN f ON t.d = f.d AND t.g = f.g AND t.s = f.s WHERE every IS NOT NULL
 )
 SELECT d AS "day", count(*) AS "rows", count(own) AS own_slot_rows, sqrt(avg((y - p) ^ 2)) AS rmse, avg(abs(y - p)) AS mae,
-       CASE WHEN sum((y - m) ^ 2) > 0 THEN 1 - sum((y - p) ^ 2) / sum((y - m) ^ 2) WHEN sum((y - p) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
+       CASE WHEN min(y) < max(y) THEN 1 - sum((y - p) ^ 2) / sum((y - m) ^ 2) WHEN sum((y - p) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
 FROM e GROUP BY d

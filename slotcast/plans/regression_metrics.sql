@@ -11,7 +11,7 @@ long AS (
     UNION ALL SELECT 'symmetric', y, p_symmetric FROM p
 )
 SELECT model, count(*) AS n, sqrt(avg((y - pred) * (y - pred))) AS rmse, avg(abs(y - pred)) AS mae,
-       CASE WHEN sum((y - (SELECT m FROM ybar)) ^ 2) > 0
+       CASE WHEN min(y) < max(y)
             THEN 1 - sum((y - pred) ^ 2) / sum((y - (SELECT m FROM ybar)) ^ 2)
             WHEN sum((y - pred) ^ 2) = 0 THEN 1.0 ELSE 0.0 END AS r2
 FROM long GROUP BY model
