@@ -29,8 +29,12 @@ def run_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document, learned from labels of three quarters of them."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = table(spark, data_dir, "labels").filter("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit_toxicity_model(docs.filter(~held_out()).join(labels, "doc_id"))
+    labels = table(spark, data_dir, "labels").filter(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    chosen, sizes = toxicity.sample_labels(labels)
+    # A few thousand ids, whatever the size of the corpus; their texts are read once.
+    sample = docs.join(F.broadcast(chosen), "doc_id").persist()
+    model = toxicity.fit_toxicity_model(sample, corpus_sizes=sizes)
+    sample.unpersist()
     return toxicity.score_toxicity(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 

@@ -118,12 +118,25 @@ def _calibrate(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return slope, w[1] - slope * mean
 
 
+def sample_labels(labels: DataFrame, per_class: int = 4000, label_col: str = "toxic", id_col: str = "doc_id") -> tuple[DataFrame, dict[int, int]]:
+    """About `per_class` rows of each label, chosen by a hash of the id, and how
+    many rows each label has in all.  Texts need to be read for these rows only."""
+    rows = labels.filter(F.col(label_col).isin(0, 1))
+    sizes = {int(r[0]): r[1] for r in rows.groupBy(label_col).count().collect()}
+    share = F.lit(0.0)
+    for label, size in sizes.items():
+        share = F.when(F.col(label_col) == label, min(1.0, per_class / size)).otherwise(share)
+    return rows.filter(F.pmod(F.xxhash64(F.col(id_col), F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000), sizes
+
+
 def fit_toxicity_model(labelled: DataFrame, per_class: int = 4000, words: int = 16000, landmarks: int = 384,
-                       text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id") -> ToxicityModel:
+                       text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
+                       corpus_sizes: dict[int, int] | None = None) -> ToxicityModel:
     """Fit on at most `per_class` texts of each label (thinned by a hash of the
     id) and the `words` most telling words that at least two of them hold.
     Rows with a NULL text or label are left out; without both labels, every
-    score is the share of toxic rows."""
+    score is the share of toxic rows.  If `labelled` is itself a sample,
+    `corpus_sizes` has the number of rows of each label in the corpus."""
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("y"),
                            F.xxhash64(F.col(id_col), F.lit("sample")).alias("draw")).filter("text is not null and y in (0, 1)")
     sizes = {r.y: r["count"] for r in rows.groupBy("y").count().collect()}
@@ -171,7 +184,8 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 4000, words: int =
     y = points["y"].to_numpy()
     model.slope, model.shift = _calibrate(points["x"].to_numpy(), y)
     # The sample has more toxic rows than the corpus has.
-    model.shift += float(np.log(sizes[1] / sizes[0]) - np.log(max(y.sum(), 1) / max((1 - y).sum(), 1)))
+    corpus = corpus_sizes or sizes
+    model.shift += float(np.log(corpus[1] / corpus[0]) - np.log(max(y.sum(), 1) / max((1 - y).sum(), 1)))
     return model
 
 
