@@ -34,10 +34,11 @@ def jaccard_join(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def suffix_array_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that stand elsewhere too.
+    """Documents without the strings of 200 bytes that stand elsewhere too: some
+    30 words of usual length, so that shared passages of 50 words are found.
     Documents that lose all their words go."""
     rest = tuple(c for c in docs.columns if c not in ("doc_id", "text", "n_chars"))
-    cut = remove_repeated_substrings(docs, 400, keep=(*rest, "n_chars"), whole_characters=True)
+    cut = remove_repeated_substrings(docs, 200, keep=(*rest, "n_chars"), whole_characters=True)
     text = F.col("kept").cast("string")
     kept = cut.filter((F.col("n_removed") == 0) | (F.trim(text) != ""))
     changed = {"text": text, "n_chars": F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)}
