@@ -66,17 +66,23 @@ def _vectors(words: list[str]) -> np.ndarray:
     return out / np.sqrt(np.maximum(norm, 1e-9))[:, None]
 
 
-def _train_svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-4) -> np.ndarray:
-    """Linear machine with squared hinge loss, by Newton steps over its support vectors."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w = np.zeros(x.shape[1])
-    for _ in range(30):
-        on = y * (x @ w) < 1
-        xs = x[on] * weight[on, None]
-        new = np.linalg.solve(xs.T @ x[on] + ridge * np.eye(len(w)), xs.T @ y[on])
+def _train_svm(x: np.ndarray, toxic: np.ndarray, clean: np.ndarray, ridge: float = 1e-4, block: int = 2000) -> np.ndarray:
+    """Linear machine with squared hinge loss, by Newton steps over its support
+    vectors.  Each row of x stands for both labels, with a weight for each; sums
+    are taken block by block, so that only x itself is held."""
+    w = np.zeros(x.shape[1] + 1)
+    for step in range(30):
+        square, side = ridge * np.eye(len(w)), np.zeros(len(w))
+        for at in range(0, len(x), block):
+            part = np.hstack([x[at:at + block], np.ones((len(x[at:at + block]), 1))])
+            value = part @ w
+            up, down = toxic[at:at + block] * (value < 1), clean[at:at + block] * (value > -1)
+            square += (part * (up + down)[:, None]).T @ part
+            side += part.T @ (up - down)
+        new = np.linalg.solve(square, side)
         if np.abs(new - w).max() < 1e-6:
             break
-        w = 0.5 * (w + new) if _ > 10 else new
+        w = 0.5 * (w + new) if step > 10 else new
     return w
 
 
@@ -171,9 +177,9 @@ def fit_toxicity_model(labelled: DataFrame, per_class: int = 4000, words: int =
     values, vectors = np.linalg.eigh(base @ base.T)
     good = values > 1e-4
     root = vectors[:, good] / np.sqrt(values[good])
-    z = np.vstack([_vectors(names[i:i + 500]) @ base.T @ root for i in range(0, len(names), 500)])
-    x, y = np.vstack([z, z]), np.concatenate((np.ones(len(z)), -np.ones(len(z))))
-    w = _train_svm(x.astype(float), y, np.concatenate((toxic, clean)))
+    fold = base.T @ root
+    z = np.vstack([_vectors(names[i:i + 500]) @ fold for i in range(0, len(names), 500)])
+    w = _train_svm(z, toxic, clean)
     model = ToxicityModel((base.T @ (root @ w[:-1])).astype(np.float32), float(w[-1]))
 
     def measure(batches):
