@@ -11,6 +11,7 @@ is the way the merges would choose: the one whose neighbouring pieces would
 also be cut between them if they stood alone."""
 
 import re
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,8 @@ from slotcast.llm.textbytes import slices
 
 MARK = "▁"
 SLICE = 6 << 20
+# Characters of encoded words that a worker keeps for the next slices.
+KEPT_CHARS = 4 << 20
 
 
 class PieceModel:
@@ -58,6 +61,9 @@ class PieceModel:
         alone = not any("\n" in p and len(p) > 1 for p in self.ids)
         self.cut = re.compile(f"\n|{MARK}*[^{MARK}\n]+|{MARK}+" if alone else f"{MARK}*[^{MARK}]+|{MARK}+")
         self._pairs: dict[tuple[str, str], bool] = {}
+        self._known: dict[str, list[int]] = {}
+        self._known_chars = 0
+        self._bytes_of_ids = pa.array(self.spelled, pa.large_binary())
 
     def _merged(self, text: str) -> list[str]:
         """Apply merges to a short text, best score first."""
@@ -123,12 +129,26 @@ class PieceModel:
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray | None]:
         cut = [None if t is None else self.cut.findall((self.prefix + t).replace(" ", MARK)) if t else [] for t in texts]
-        known = self.encode_words({w for words in cut if words for w in words})
-        return [None if words is None else np.array([i for w in words for i in known[w]], np.int32) for words in cut]
-
-    def decode(self, ids: list[int]) -> str:
-        text = b"".join([self.spelled[i] for i in ids]).decode("utf-8", "replace")
-        return text[1:] if self.prefix and text.startswith(" ") else text
+        new = set().union(*filter(None, cut)).difference(self._known)
+        known = self._known
+        known.update(self.encode_words(new))
+        found = [None if words is None else np.fromiter(chain.from_iterable(map(known.__getitem__, words)), np.int32) for words in cut]
+        self._known_chars += sum(map(len, new))
+        if self._known_chars > KEPT_CHARS:
+            self._known, self._known_chars = {}, 0
+        return found
+
+    def decode(self, pieces: pa.ListArray) -> list[str | None]:
+        """The text that each list of ids spells; NULL for NULL."""
+        spelled = self._bytes_of_ids.take(pieces.flatten())
+        sizes = pa.compute.fill_null(pa.compute.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+        letters = np.concatenate(([0], np.cumsum(pa.compute.binary_length(spelled).to_numpy(zero_copy_only=False))))
+        ends = letters[np.concatenate(([0], np.cumsum(sizes)))].tolist()
+        data = memoryview(spelled.buffers()[2] or b"")
+        texts = [str(data[a:b], "utf-8", "replace") for a, b in zip(ends, ends[1:])]
+        if self.prefix:
+            texts = [t.removeprefix(" ") for t in texts]
+        return [t if there else None for t, there in zip(texts, pieces.is_valid().to_pylist())]
 
 
 def load_model(path: str) -> PieceModel:
@@ -165,7 +185,7 @@ def decode_pieces(rows: DataFrame, model: PieceModel, pieces_col: str = "pieces"
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = pa.Table.from_batches([batch.slice(start, 1000)])
-                texts = [None if p.values is None else shared.value.decode(p.values.to_numpy().tolist()) for p in part.column("pieces")]
+                texts = shared.value.decode(part.column("pieces").combine_chunks())
                 yield from part.append_column("decoded", pa.array(texts, pa.string())).to_batches()
 
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in own.schema)
