@@ -27,3 +27,9 @@ def test_encoding_joins_are_broadcast(spark, data_root):
     plan = _plan(df)
     assert "SortMergeJoin" not in plan
     assert "BatchEvalPython" not in plan
+
+
+def test_lookups_are_fitted_once(spark, data_root):
+    """Joining a lookup for several keys does not read its source again for each."""
+    plan = _plan(encoding.run_frequency_encode(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("demand_train.parquet") == 1
