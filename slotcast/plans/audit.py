@@ -74,10 +74,12 @@ def run_column_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- duplicates ----------------------------------------------------------------
 
-def duplicate_audit(df: DataFrame, table: str) -> DataFrame:
+def duplicate_audit(df: DataFrame, table: str, rows_per_task: int = 1_000_000) -> DataFrame:
     """table, rows, columns, duplicate_rows (rows beyond the first of equal rows,
-    NULL equal to NULL).  One shuffle on the full row."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    NULL equal to NULL).  One shuffle on the full row, into as many parts as keep
+    the distinct rows that a task holds near `rows_per_task`, however long the table."""
+    parts = -(-df.count() // rows_per_task) or 1
+    groups = df.repartition(parts, *df.columns).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
     return groups.agg(F.sum("__n").alias("rows"), F.sum(F.col("__n") - 1).alias("duplicate_rows")).select(
         F.lit(table).alias("table"), F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.lit(len(df.columns)).alias("columns"),
