@@ -4,6 +4,7 @@ the scan, lookups are broadcast."""
 import os
 
 from slotcast.plans import audit, cleaning, encoding
+from slotcast.sources import sinks
 
 
 def _plan(df) -> str:
@@ -40,3 +41,11 @@ def test_duplicate_audit_splits_distinct_rows_between_tasks(spark):
     out = audit.duplicate_audit(rows, "t", rows_per_task=10)
     assert "hashpartitioning(a" in _plan(out) and ", 10), REPARTITION_BY_NUM" in _plan(out)
     assert [tuple(r) for r in out.collect()] == [("t", 100, 2, 40)]
+
+
+def test_csv_files_stay_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "CSV_ROWS_PER_FILE", 10)
+    path = sinks.write_table(spark.range(95).coalesce(1), str(tmp_path / "t"), "csv")
+    files = list((tmp_path / "t").glob("*.csv"))
+    assert len(files) == 10
+    assert spark.read.option("header", True).csv(path).count() == 95
