@@ -229,9 +229,14 @@ CORRELATION_COLUMNS = [
 ]
 
 
+PAIR_SCHEMA = ", ".join(["col_a string", "col_b string"] + [
+    f"{c} double" for c in ("n", "sa", "sb", "saa", "sbb", "sab", "la", "ha", "lb", "hb", "oa", "ob")])
+
+
 def _pair_moments(columns: list[str]):
     """Per-partition function: for every ordered column pair, the count, sums,
-    sums of squares and cross products over rows where both are non-null."""
+    sums of squares and cross products over rows where both are non-null.
+    The sums are those of the distances from an origin (oa, ob) near the values."""
     import numpy as np
     import pandas as pd
 
@@ -239,22 +244,32 @@ def _pair_moments(columns: list[str]):
         k = len(columns)
         n = np.zeros((k, k)); sa = np.zeros((k, k)); saa = np.zeros((k, k)); sab = np.zeros((k, k))
         low = np.full((k, k), np.inf); high = np.full((k, k), -np.inf)
+        origin = np.full(k, np.nan)
         for pdf in batches:
             x = pdf[columns].to_numpy(dtype=np.float64)
-            m = (~np.isnan(x)).astype(np.float64)
-            u = np.where(m > 0, x, 0.0)
+            present = ~np.isnan(x)
+            below, above = np.where(present, x, np.inf), np.where(present, x, -np.inf)
+            least, most = below.min(axis=0, initial=np.inf), above.max(axis=0, initial=-np.inf)
+            origin = np.where(np.isnan(origin) & np.isfinite(least), least, origin)
+            m = present.astype(np.float64)
+            u = np.where(present, x - origin, 0.0)
             n += m.T @ m
             sa += u.T @ m          # sa[i, j]  = sum of column i where j is also present
             saa += (u * u).T @ m
             sab += u.T @ u
             for j in range(k):     # low[i, j] = least of column i where j is also present
-                both = m * m[:, [j]] > 0
-                low[:, j] = np.minimum(low[:, j], np.where(both, x, np.inf).min(axis=0, initial=np.inf))
-                high[:, j] = np.maximum(high[:, j], np.where(both, x, -np.inf).max(axis=0, initial=-np.inf))
+                both = present[:, j]
+                if not both.all():
+                    least_j, most_j = below[both].min(axis=0, initial=np.inf), above[both].max(axis=0, initial=-np.inf)
+                else:
+                    least_j, most_j = least, most
+                low[:, j] = np.minimum(low[:, j], least_j)
+                high[:, j] = np.maximum(high[:, j], most_j)
         rows = [(columns[i], columns[j], float(n[i, j]), float(sa[i, j]), float(sa[j, i]),
-                 float(saa[i, j]), float(saa[j, i]), float(sab[i, j]), low[i, j], high[i, j], low[j, i], high[j, i])
+                 float(saa[i, j]), float(saa[j, i]), float(sab[i, j]), low[i, j], high[i, j], low[j, i], high[j, i],
+                 origin[i], origin[j])
                 for i in range(k) for j in range(k)]
-        yield pd.DataFrame(rows, columns=["col_a", "col_b", "n", "sa", "sb", "saa", "sbb", "sab", "la", "ha", "lb", "hb"])
+        yield pd.DataFrame(rows, columns=[c.split()[0] for c in PAIR_SCHEMA.split(", ")])
     return run
 
 
@@ -263,17 +278,23 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     ordered pair (NULL for zero variance or fewer than 2 rows).
 
     One pass: each task forms the pairwise moment matrices of its rows with
-    numpy, Spark adds them (k*k rows per task).  Columns are first shifted by
-    their minimum so large offsets do not cost precision; a column that is
-    constant on a pair's rows is told by its least and greatest value there."""
-    mins = df.agg(*[F.min(F.col(c).cast("double")).alias(c) for c in columns])
-    shifted = df.crossJoin(F.broadcast(mins.select(*[F.col(c).alias(f"__min_{c}") for c in columns]))).select(
-        *[(F.col(c).cast("double") - F.col(f"__min_{c}")).alias(c) for c in columns])
-    schema = "col_a string, col_b string, n double, sa double, sb double, saa double, sbb double, sab double, la double, ha double, lb double, hb double"
-    sums = (shifted.mapInPandas(_pair_moments(columns), schema)
-            .groupBy("col_a", "col_b").agg(*[F.sum(c).alias(c) for c in
-                                             ["n", "sa", "sb", "saa", "sbb", "sab"]],
-                                            *[F.min(c).alias(c) for c in ["la", "lb"]], *[F.max(c).alias(c) for c in ["ha", "hb"]]))
+    numpy, Spark adds them (k*k rows per task).  Moments are taken from an origin
+    near the values, so large offsets do not cost precision, and moved to the
+    pair's common origin before they are added; a column that is constant on a
+    pair's rows is told by its least and greatest value there."""
+    pair = Window.partitionBy("col_a", "col_b")
+    parts = (df.select(*[F.col(c).cast("double").alias(c) for c in columns])
+             .mapInPandas(_pair_moments(columns), PAIR_SCHEMA)
+             .withColumns({"da": F.coalesce(F.col("oa") - F.min("oa").over(pair), F.lit(0.0)),
+                           "db": F.coalesce(F.col("ob") - F.min("ob").over(pair), F.lit(0.0))}))
+    c = {name: F.col(name) for name in parts.columns}
+    moved = {"n": c["n"], "sa": c["sa"] + c["n"] * c["da"], "sb": c["sb"] + c["n"] * c["db"],
+             "saa": c["saa"] + c["da"] * (2 * c["sa"] + c["n"] * c["da"]),
+             "sbb": c["sbb"] + c["db"] * (2 * c["sb"] + c["n"] * c["db"]),
+             "sab": c["sab"] + c["da"] * c["sb"] + c["db"] * c["sa"] + c["n"] * c["da"] * c["db"]}
+    sums = parts.groupBy("col_a", "col_b").agg(
+        *[F.sum(v).alias(name) for name, v in moved.items()],
+        *[F.min(name).alias(name) for name in ["la", "lb"]], *[F.max(name).alias(name) for name in ["ha", "hb"]])
     n = F.col("n")
     sxy = F.col("sab") - F.col("sa") * F.col("sb") / n
     sxx = F.col("saa") - F.col("sa") * F.col("sa") / n
