@@ -225,12 +225,16 @@ def run_unseen_test_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return unseen_test_cells(load_train(spark, data_dir), load_test(spark, data_dir))
 
 
-def run_unseen_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    vocab = label_vocabulary(derive_row_features(load_stacked(spark, data_dir)), LABEL_COLUMNS)
+def unseen_category_levels(keys: DataFrame) -> DataFrame:
+    vocab = label_vocabulary(keys, LABEL_COLUMNS)
     return (vocab.filter((F.col("train_rows") == 0) & (F.col("test_rows") > 0))
             .select("column", "value", F.col("test_rows")))
 
 
+def run_unseen_category_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return unseen_category_levels(derive_row_features(load_stacked(spark, data_dir)))
+
+
 def preview_rows(spark: SparkSession, path: str, n: int = 5) -> DataFrame:
     """The first `n` rows by Index, exactly as stored (a top-n report)."""
     return spark.read.schema(TRAIN_SCHEMA).parquet(path).orderBy("Index").limit(n)

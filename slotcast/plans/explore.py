@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.cleaning import (apply_lane_fill, clean_observations,
                                          derive_row_features, fit_global_parameters)
 from slotcast.operators.keystats import unpivot_keys
+from slotcast.operators.lookup import checkpointed
 from slotcast.sources.observations import labelled_only, load_stacked, load_train
 
 HIST_BINS = {"demand": 60, "log1p_demand": 60, "cell_mean": 50}
@@ -59,24 +60,40 @@ def run_demand_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return histogram(demand_series(_train_keys(spark, data_dir)))
 
 
+def _kernel_sums(points: int):
+    """Per-partition function: sums of exp(-z^2 / 2) over the rows of a series at each grid point."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        sums = {}
+        for pdf in batches:
+            for name, part in pdf.groupby("series"):
+                lo, hi, h = part[["lo", "hi", "h"]].iloc[0]
+                grid = lo + np.arange(points) * (hi - lo) / (points - 1)
+                x = part["x"].to_numpy()
+                total = sums.setdefault(name, np.zeros(points))
+                for start in range(0, len(x), 512):
+                    z = (grid[:, None] - x[start:start + 512]) / h
+                    total += np.exp(-0.5 * z * z).sum(1)
+        yield pd.DataFrame([(name, i + 1, s) for name, total in sums.items() for i, s in enumerate(total)],
+                           columns=["series", "point", "s"])
+    return run
+
+
 def kernel_density(series: DataFrame, points: int = 200, bins: dict[str, int] = HIST_BINS) -> DataFrame:
     """Gaussian density on an even grid, bandwidth sd * n^(-1/5), also scaled
-    to histogram counts.  Values are first counted per distinct value, then
-    crossed with the broadcast grid (points rows per series)."""
+    to histogram counts.  Each task sums the kernels of its values per grid
+    point with numpy; Spark adds these sums."""
     ranges = _ranges(series, bins).filter((F.col("n") >= 2) & (F.col("sd") > 0)).withColumn(
         "h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-    grid = ranges.select("series", "lo", "hi", "n", "h", "w",
-                         F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point")).withColumn(
-        "t", F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1))
-    values = series.groupBy("series", "x").agg(F.count(F.lit(1)).alias("c"))
-    z = (F.col("t") - F.col("x")) / F.col("h")
-    phi = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    dens = (values.join(F.broadcast(grid), "series")
-            .groupBy("series", "point", "t", "n", "h", "w")
-            .agg(F.sum(F.col("c") * phi).alias("__s")))
-    density = F.col("__s") / (F.col("n") * F.col("h"))
-    return dens.select("series", "point", "t", density.alias("density"),
-                       (density * F.col("n") * F.col("w")).alias("scaled"))
+    sums = (series.join(F.broadcast(ranges.select("series", "lo", "hi", "h")), "series")
+            .mapInPandas(_kernel_sums(points), "series string, point int, s double")
+            .groupBy("series", "point").agg(F.sum("s").alias("__s")))
+    density = F.col("__s") / math.sqrt(2 * math.pi) / (F.col("n") * F.col("h"))
+    return sums.join(F.broadcast(ranges), "series").select(
+        "series", "point", (F.col("lo") + (F.col("point") - 1) * (F.col("hi") - F.col("lo")) / F.lit(points - 1)).alias("t"),
+        density.alias("density"), (density * F.col("n") * F.col("w")).alias("scaled"))
 
 
 def run_demand_kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,20 +125,26 @@ def run_demand_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(load_train(spark, data_dir))
 
 
-def run_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_train_keys(spark, data_dir).groupBy("time_index")
+def slot_profile(train: DataFrame) -> DataFrame:
+    return (train.groupBy("time_index")
             .agg(F.avg("demand").alias("mean"), F.median("demand").alias("median"),
                  F.count("demand").alias("count")))
 
 
+def run_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return slot_profile(_train_keys(spark, data_dir))
+
+
+def mean_profile(train: DataFrame, *by: str) -> DataFrame:
+    return train.groupBy(*by).agg(F.avg("demand").alias("mean_demand"), F.count("demand").alias("rows"))
+
+
 def run_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_train_keys(spark, data_dir).groupBy("hour")
-            .agg(F.avg("demand").alias("mean_demand"), F.count("demand").alias("rows")))
+    return mean_profile(_train_keys(spark, data_dir), "hour")
 
 
 def run_day_slot_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return (_train_keys(spark, data_dir).groupBy("day", "time_index")
-            .agg(F.avg("demand").alias("mean_demand"), F.count("demand").alias("rows")))
+    return mean_profile(_train_keys(spark, data_dir), "day", "time_index")
 
 
 EFFECT_COLUMNS = ["RoadType", "Weather", "LargeVehicles", "Landmarks", "NumberofLanes", "is_peak_hour"]
@@ -132,9 +155,8 @@ def _effect_wide(spark, data_dir) -> DataFrame:
     return apply_lane_fill(keys, fit_global_parameters(keys)).filter("is_train")
 
 
-def _effect_rows(spark, data_dir) -> DataFrame:
-    return unpivot_keys(_effect_wide(spark, data_dir), EFFECT_COLUMNS, ["demand"]).withColumnRenamed(
-        "value", "level")
+def _effect_rows(train: DataFrame) -> DataFrame:
+    return unpivot_keys(train, EFFECT_COLUMNS, ["demand"]).withColumnRenamed("value", "level")
 
 
 def category_effects(long: DataFrame) -> DataFrame:
@@ -145,7 +167,11 @@ def category_effects(long: DataFrame) -> DataFrame:
 
 
 def run_category_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_effects(_effect_rows(spark, data_dir))
+    return category_effects(_effect_rows(_effect_wide(spark, data_dir)))
+
+
+# Shares, in 65,536ths, of Poisson(1) weights of at least 1, 2, ... 8.  They add up to 65,536: the mean weight is 1.
+WEIGHT_SHARES = (41427, 17317, 5263, 1244, 240, 39, 5, 1)
 
 
 def _resample_sums(columns: list[str], resamples: int, seed: int):
@@ -157,27 +183,30 @@ def _resample_sums(columns: list[str], resamples: int, seed: int):
     def run(batches):
         from pyspark import TaskContext
         ctx = TaskContext.get()
-        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0, ctx.attemptNumber() * 0 if ctx else 0])
+        rng = np.random.default_rng([seed, ctx.partitionId() if ctx else 0])
+        weight_of = (np.arange(1 << 16)[:, None] < WEIGHT_SHARES).sum(1).astype(np.float32)
         acc = {}
         for pdf in batches:
             pdf = pdf[pdf["demand"].notna()]
-            for start in range(0, len(pdf), 2048):
-                chunk = pdf.iloc[start:start + 2048]
-                w = rng.poisson(1.0, size=(len(chunk), resamples)).astype(np.float64)
-                x = chunk["demand"].to_numpy(dtype=np.float64)
-                wx = w * x[:, None]
-                for c in columns:
-                    codes, levels = pd.factorize(chunk[c], use_na_sentinel=False)
-                    onehot = np.zeros((len(levels), len(chunk)))
-                    onehot[codes, np.arange(len(chunk))] = 1.0
-                    sw, swx = onehot @ w, onehot @ wx
-                    for i, lv in enumerate(levels):
-                        key = (c, None if lv is None or (isinstance(lv, float) and np.isnan(lv)) else str(lv))
-                        if key in acc:
-                            acc[key][0] += swx[i]
-                            acc[key][1] += sw[i]
-                        else:
-                            acc[key] = [swx[i].copy(), sw[i].copy()]
+            keys, codes = [], []
+            for c in columns:
+                code, levels = pd.factorize(pdf[c], use_na_sentinel=False)
+                codes.append(code + len(keys))
+                keys += [(c, None if pd.isna(lv) else str(lv)) for lv in levels]
+            demand = pdf["demand"].to_numpy(dtype=np.float64)
+            for start in range(0, len(pdf), 512):  # the weights of a block stay in the processor's cache
+                x = demand[start:start + 512]
+                w = weight_of.take(rng.integers(0, 1 << 16, (len(x), resamples), np.uint16))
+                middle = x.mean()
+                block = np.stack([code[start:start + 512] for code in codes])
+                found, place = np.unique(block, return_inverse=True)
+                member = np.zeros((len(found), len(x)), np.float32)
+                member[place.reshape(block.shape), np.arange(len(x))] = 1
+                # Single precision is enough for the distances from the middle; the sums are kept in double.
+                sw = (member @ w).astype(np.float64)
+                swx = (member * (x - middle).astype(np.float32)) @ w + middle * sw
+                for at, sums in zip(found, np.stack([swx, sw], 1)):
+                    acc[keys[at]] = acc[keys[at]] + sums if keys[at] in acc else sums
         rows = [(c, lv, r + 1, float(a[0][r]), float(a[1][r]))
                 for (c, lv), a in acc.items() for r in range(resamples)]
         yield pd.DataFrame(rows, columns=["column", "level", "resample", "swx", "sw"])
@@ -311,35 +340,40 @@ def run_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_and_explore_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the whole audit and exploration pass and write each report as a
-    table below `out_dir`; returns one row per report: report, rows, path."""
+    table below `out_dir`; returns one row per report: report, rows, path.
+
+    Reports on cleaned observations share one cleaned table."""
     from slotcast.config import new_run_dir
     from slotcast.plans import audit
     from slotcast.sources.sinks import write_table
     out_dir = out_dir or new_run_dir(spark, "audit-explore")
+    clean = checkpointed(clean_observations(load_stacked(spark, data_dir)), "clean-observations")
+    train = clean.filter("is_train")
+    raw = lambda job: lambda: job(spark, data_dir)
     reports = {
-        "column_profile": audit.run_column_profile,
-        "duplicate_audit": audit.run_duplicate_audit,
-        "target_describe": audit.run_target_describe,
-        "target_validity": audit.run_target_validity,
-        "unseen_test_cells": audit.run_unseen_test_cells,
-        "category_share_compare": audit.run_category_share_compare,
-        "residual_missing": audit.run_residual_missing,
-        "demand_histogram": run_demand_histogram,
-        "demand_kernel_density": run_demand_kernel_density,
-        "demand_box_stats": run_demand_box_stats,
-        "slot_profile": run_slot_profile,
-        "hourly_profile": run_hourly_profile,
-        "day_slot_profile": run_day_slot_profile,
-        "category_effects": run_category_effects,
-        "bootstrap_mean_ci": run_bootstrap_mean_ci,
-        "location_summary": audit.run_location_summary,
-        "correlation_matrix": run_correlation_matrix,
-        "distribution_drift": audit.run_distribution_drift,
-        "unseen_category_levels": audit.run_unseen_category_levels,
+        "column_profile": raw(audit.run_column_profile),
+        "duplicate_audit": raw(audit.run_duplicate_audit),
+        "target_describe": raw(audit.run_target_describe),
+        "target_validity": raw(audit.run_target_validity),
+        "unseen_test_cells": raw(audit.run_unseen_test_cells),
+        "category_share_compare": raw(audit.run_category_share_compare),
+        "residual_missing": lambda: audit.residual_missing(clean),
+        "demand_histogram": lambda: histogram(demand_series(train)),
+        "demand_kernel_density": lambda: kernel_density(demand_series(train)),
+        "demand_box_stats": raw(run_demand_box_stats),
+        "slot_profile": lambda: slot_profile(train),
+        "hourly_profile": lambda: mean_profile(train, "hour"),
+        "day_slot_profile": lambda: mean_profile(train, "day", "time_index"),
+        "category_effects": lambda: category_effects(_effect_rows(train)),
+        "bootstrap_mean_ci": lambda: bootstrap_mean_ci(train, EFFECT_COLUMNS),
+        "location_summary": lambda: audit.location_summary(clean),
+        "correlation_matrix": lambda: correlation_matrix(train, CORRELATION_COLUMNS),
+        "distribution_drift": lambda: audit.distribution_drift(clean),
+        "unseen_category_levels": lambda: audit.unseen_category_levels(clean),
     }
     index = []
     for name, job in reports.items():
-        path = write_table(job(spark, data_dir), f"{out_dir}/{name}")
+        path = write_table(job(), f"{out_dir}/{name}")
         index.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(index, "report string, rows long, path string")
 

@@ -21,6 +21,15 @@ def of_kind(names: set[str], kind: str) -> list[str]:
     return [n for n in names if n.rsplit("-", 1)[0] == kind]
 
 
+def test_reports_share_one_cleaned_table(spark, data_root, tmp_path):
+    before = stored(spark)
+    index = explore.audit_and_explore_report(spark, f"{data_root}/sf0.001", str(tmp_path / "reports")).collect()
+    assert len(index) == 19
+    new = stored(spark) - before
+    assert len(of_kind(new, "clean-observations")) == 1
+    assert len(of_kind(new, "cleaning-parameters")) == 1
+
+
 def test_correlation_reads_the_rows_once(spark, tmp_path):
     i = F.col("id")
     rows = spark.range(0, 1000, 1, 4).select(
