@@ -42,3 +42,9 @@ def test_correlation_reads_the_rows_once(spark, tmp_path):
     assert r["a", "b"] == (pytest.approx(np.corrcoef(pairs.T)[0, 1], abs=1e-12), len(pairs))
     assert r["a", "a"] == (pytest.approx(1.0), 1000)
     assert r["a", "c"] == (None, 1000)
+
+
+def test_temperature_medians_are_fitted_once(spark, data_root):
+    before = stored(spark)
+    features.clean_base(spark, f"{data_root}/sf0.001")
+    assert len(of_kind(stored(spark) - before, "temperature-groups")) == 1
