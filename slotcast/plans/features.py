@@ -83,7 +83,8 @@ def forecast_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFr
 def oof_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
     """is_train, Index, demand, demand_log1p and the 45 out-of-fold features."""
     lk = lk or FittedLookups(clean)
-    out = attach_frequency(clean, lk)
+    # Only these columns can have gaps, so they are filled before the wide matrix is built: it is not stored for it.
+    out = attach_frequency(final_median_fill(clean, GAP_COLUMNS), lk)
     train, test = out.filter("is_train"), out.filter(~F.col("is_train"))
     day_folds = checkpointed(day_fold_assign(clean.filter("is_train")), "day-folds")
     if day_folds.count() > 0:
@@ -105,9 +106,7 @@ def oof_matrix(clean: DataFrame, lk: FittedLookups | None = None) -> DataFrame:
     train = train.drop("__g", "fold")
     test = attach_full_encoding(test, lk, OOF_KEYS, "_target_mean_oof")
     out = label_encode(train.unionByName(test), LABEL_COLUMNS, lk.vocabulary)
-    matrix = checkpointed(out.select("is_train", "Index", "demand", *OOF_FEATURES), "oof-matrix")
-    filled = final_median_fill(matrix, OOF_FEATURES)
-    return filled.withColumn("demand_log1p", F.log1p("demand")).select(
+    return out.withColumn("demand_log1p", F.log1p("demand")).select(
         "is_train", "Index", "demand", "demand_log1p", *OOF_FEATURES)
 
 

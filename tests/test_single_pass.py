@@ -48,3 +48,14 @@ def test_temperature_medians_are_fitted_once(spark, data_root):
     before = stored(spark)
     features.clean_base(spark, f"{data_root}/sf0.001")
     assert len(of_kind(stored(spark) - before, "temperature-groups")) == 1
+
+
+def test_matrix_is_not_stored_for_its_gaps(spark, data_root):
+    clean = features.clean_base(spark, f"{data_root}/sf0.001")
+    before = stored(spark)
+    matrix = features.oof_matrix(clean)
+    wide = [n for n in stored(spark) - before if n.startswith("oof-matrix")]
+    assert wide == []
+    middle = clean.filter("is_train").agg(F.median("geo_lat")).first()[0]
+    gaps = clean.filter("geo_lat IS NULL").select("is_train", "Index").distinct()
+    assert {r[0] for r in matrix.join(gaps, ["is_train", "Index"]).select("geo_lat").distinct().collect()} <= {middle}
