@@ -13,7 +13,6 @@ Every lookup is attached by a size-checked broadcast join, so fact rows are
 not shuffled for attaching features unless a lookup outgrows the limit.
 """
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -129,15 +128,16 @@ def run_clean_observations_base(spark: SparkSession, data_dir: str) -> DataFrame
 def prepare_training_matrices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the out-of-fold train matrix (Index, demand, 45 features), the test
     matrix (Index, 45 features) and the feature manifest; return the manifest.
-    Raises if any matrix cell is NULL."""
+    Raises if any matrix cell is NULL; the manifest is then missing."""
     out_dir = out_dir or new_run_dir(spark, "training-matrices")
-    matrix = oof_matrix(clean_base(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
-    nulls = matrix.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in OOF_FEATURES]).first()
+    matrix = oof_matrix(clean_base(spark, data_dir))
+    write_table(matrix.filter("is_train").select("Index", "demand", *OOF_FEATURES), f"{out_dir}/train")
+    write_table(matrix.filter(~F.col("is_train")).select("Index", *OOF_FEATURES), f"{out_dir}/test")
+    written = spark.read.parquet(f"{out_dir}/train").drop("demand").unionByName(spark.read.parquet(f"{out_dir}/test"))
+    nulls = written.agg(*[F.count_if(F.col(f).isNull()).alias(f) for f in OOF_FEATURES]).first()
     bad = [f for f in OOF_FEATURES if nulls[f] > 0]
     if bad:
         raise ValueError(f"feature matrix has NULL cells in {bad}")
-    write_table(matrix.filter("is_train").select("Index", "demand", *OOF_FEATURES), f"{out_dir}/train")
-    write_table(matrix.filter(~F.col("is_train")).select("Index", *OOF_FEATURES), f"{out_dir}/test")
     manifest = feature_manifest(spark, OOF_FEATURES, LABEL_COLUMNS)
     write_table(manifest, f"{out_dir}/features")
     return spark.read.parquet(f"{out_dir}/features")

@@ -59,3 +59,10 @@ def test_matrix_is_not_stored_for_its_gaps(spark, data_root):
     middle = clean.filter("is_train").agg(F.median("geo_lat")).first()[0]
     gaps = clean.filter("geo_lat IS NULL").select("is_train", "Index").distinct()
     assert {r[0] for r in matrix.join(gaps, ["is_train", "Index"]).select("geo_lat").distinct().collect()} <= {middle}
+
+
+def test_training_matrices_leave_nothing_in_memory(spark, data_root, tmp_path):
+    held = spark.sparkContext._jsc.getPersistentRDDs().size()
+    manifest = features.prepare_training_matrices(spark, f"{data_root}/sf0.001", str(tmp_path / "matrices"))
+    assert [r["feature"] for r in manifest.orderBy("position").collect()] == OOF_FEATURES
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == held
